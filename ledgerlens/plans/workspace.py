@@ -1,0 +1,33 @@
+"""Where jobs write: a fresh folder under the cluster's shared checkpoint directory.
+
+The location comes from the session (``spark.checkpoint.dir``). Only a local session
+without one gets a temporary folder, so tests and single-machine runs work; on a cluster
+the setting is required, because executors must all see the written tables.
+"""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+def checkpoint_root(spark: SparkSession) -> str:
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        sc.setCheckpointDir(configured)
+    elif sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerlens-"))
+    else:
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+    return sc.getCheckpointDir()
+
+
+def new_work_dir(spark: SparkSession, name: str) -> str:
+    """A folder for one run of a job; runs never share or overwrite each other's output."""
+    return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
