@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.catalogue import METRIC_MAPPING, METRICS, VALIDATION_NAMES
+from ledgerlens.functions.catalogue import METRIC_MAPPING, VALIDATION_NAMES
 from ledgerlens.functions.keys import document_filing_id
 
 REPORT_META = ["doc_id", "cik", "year", "quarter", "seq", "filing_id"]
@@ -108,4 +108,12 @@ def missing_metric_counts(metrics: DataFrame) -> DataFrame:
     return per_metric.join(F.broadcast(per_year), "year").select("year", "metric", "n_missing", "n_invalid")
 
 
-__all__ = ["METRICS", "map_metrics", "validate_reports", "missing_metric_counts", "document_tag_values"]
+
+def reports_from_raw_fields(raw_fields: DataFrame) -> DataFrame:
+    """Valid reports (cik, year, quarter and the nine metrics) computed from long raw
+    fields (cik, year, quarter, tag, value), one per company-quarter."""
+    per_quarter = raw_fields.groupBy("cik", "year", "quarter").agg(
+        F.map_from_entries(F.collect_list(F.struct("tag", "value"))).alias("fields")
+    )
+    valid, _ = validity()
+    return per_quarter.select("cik", "year", "quarter", *metrics_from_fields(F.col("fields"))).filter(valid)
