@@ -248,13 +248,6 @@ def build_reports(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def stream_reports(spark: SparkSession, folder: str) -> DataFrame:
-    from ledgerlens.streaming.reports import stream_reports as run_stream
-
-    t = Tables(spark, folder)
-    return run_stream(spark, t.instance_docs, t.stored_fields, t.stored_reports, new_work_dir(spark, "stream_reports"))
-
-
 def lookup_report(spark: SparkSession, folder: str) -> DataFrame:
     return screens.lookup_report(build_reports(spark, folder), LOOKUP_CIK, SCREEN_YEAR, SCREEN_QUARTER)
 

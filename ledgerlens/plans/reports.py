@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.keys import document_filing_id, is_periodic
 from ledgerlens.operators import facts as fx
-from ledgerlens.operators.merge import raw_field_changes, upsert_raw_fields, upsert_reports
+from ledgerlens.operators.merge import REPORT_COLUMNS, raw_field_changes, upsert_raw_fields, upsert_reports
 from ledgerlens.operators.metrics import document_tag_values, map_metrics, validate_reports
 from ledgerlens.operators.periods import quarterize
 from ledgerlens.sources.xbrl import DOC_META, documents
@@ -58,24 +58,60 @@ def update_file_status(docs: DataFrame, validation: DataFrame) -> DataFrame:
     )
 
 
-def report_tables(
-    docs: DataFrame, stored_fields: DataFrame, stored_reports: DataFrame, method: str = "chain", strict: bool = False
-) -> ReportTables:
-    """All tables of the report job, from parsed documents (``sources.xbrl.documents``)."""
-    selected = fx.selected_facts(docs, strict)
+def doc_status(docs: DataFrame) -> DataFrame:
+    """Document meta with the two flags the report job needs."""
+    return docs.select(*DOC_META, "well_formed", "has_context")
+
+
+@dataclass
+class DerivedTables:
+    quarterized: DataFrame
+    metrics: DataFrame
+    validation: DataFrame
+    raw_fields: DataFrame
+    reports: DataFrame
+    statuses: DataFrame
+
+
+def derived_tables(
+    selected: DataFrame,
+    status: DataFrame,
+    stored_fields: DataFrame,
+    stored_reports: DataFrame,
+    method: str = "chain",
+) -> DerivedTables:
+    """Everything after fact selection. Every table is a function of one company's rows
+    (conversion per company and tag, merges per company-quarter, statuses per document),
+    so it can be recomputed for a subset of companies."""
     quarterized = quarterize(selected, stored_fields, method)
-    metrics = map_metrics(report_documents(docs), document_tag_values(selected, quarterized))
+    metrics = map_metrics(report_documents(status), document_tag_values(selected, quarterized))
     validation = validate_reports(metrics)
     valid = metrics.join(validation.filter("valid").select("doc_id"), "doc_id", "left_semi")
-    return ReportTables(
-        docs=docs,
-        selected=selected,
+    return DerivedTables(
         quarterized=quarterized,
         metrics=metrics,
         validation=validation,
         raw_fields=upsert_raw_fields(stored_fields, raw_field_changes(selected, quarterized)),
         reports=upsert_reports(stored_reports, valid),
-        statuses=update_file_status(docs, validation),
+        statuses=update_file_status(status, validation),
+    )
+
+
+def report_tables(
+    docs: DataFrame, stored_fields: DataFrame, stored_reports: DataFrame, method: str = "chain", strict: bool = False
+) -> ReportTables:
+    """All tables of the report job, from parsed documents (``sources.xbrl.documents``)."""
+    selected = fx.selected_facts(docs, strict)
+    d = derived_tables(selected, doc_status(docs), stored_fields, stored_reports, method)
+    return ReportTables(
+        docs=docs,
+        selected=selected,
+        quarterized=d.quarterized,
+        metrics=d.metrics,
+        validation=d.validation,
+        raw_fields=d.raw_fields,
+        reports=d.reports,
+        statuses=d.statuses,
         rejects=fx.parse_rejects(docs),
     )
 
@@ -115,6 +151,4 @@ REPORT_SCHEMA = (
 
 def read_reports(spark: SparkSession, path: str) -> DataFrame:
     """A report table written by ``build_reports``, in table column order."""
-    from ledgerlens.operators.merge import REPORT_COLUMNS
-
     return spark.read.schema(REPORT_SCHEMA).parquet(path).select(*REPORT_COLUMNS)
