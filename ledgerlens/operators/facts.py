@@ -17,7 +17,7 @@ from ledgerlens.functions.catalogue import VARIABLE_PERIOD_TAGS
 from ledgerlens.functions.text import parse_long, strict_date, strip_ws
 from ledgerlens.sources.xbrl import DOC_META
 
-EARLIEST = F.lit("0001-01-01").cast("date")
+EARLIEST_DATE = "0001-01-01"
 
 
 def scan_filings(docs: DataFrame) -> DataFrame:
@@ -217,7 +217,7 @@ def _per_tag(docs: DataFrame, strict: bool) -> DataFrame:
     winner = F.struct(
         "pos", "value", "value_ok", "start_date", period_date.alias("period_date"), "variable_period"
     )
-    order = F.struct(F.coalesce(period_date, EARLIEST), F.col("pos"))
+    order = F.struct(F.coalesce(period_date, F.lit(EARLIEST_DATE).cast("date")), F.col("pos"))
     return cands.groupBy(*DOC_META, "tag").agg(
         F.count(F.lit(1)).alias("n_candidates"),
         (F.min("_shape") != F.max("_shape")).alias("conflict"),
