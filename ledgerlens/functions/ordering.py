@@ -27,14 +27,15 @@ def with_global_index(df: DataFrame, order: Sequence[str], name: str = "idx", pa
     order over the rows)."""
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # An explicit partition count keeps adaptive execution from coalescing this exchange,
-    # so both readers below see the same partitions; the exchange itself is reused.
+    # The numbered rows are checkpointed: the partition counts and the rows themselves are
+    # then read from the same files, and the input is computed once.
     ranged = (
         df.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
         .withColumn("_mid", F.monotonically_increasing_id())
         .withColumn("_part", F.shiftright(F.col("_mid"), _LOCAL_BITS))
         .withColumn("_local", F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)))
+        .checkpoint(eager=True)
     )
     counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     # One row per partition: the offset table is bounded by the partition count.

@@ -37,6 +37,13 @@ def _docs(spark: SparkSession, folder: str) -> DataFrame:
     return xbrl.documents(Tables(spark, folder).instance_docs)
 
 
+def _parsed_once(spark: SparkSession, folder: str) -> DataFrame:
+    """Parsed documents written once to the checkpoint folder, for queries that read them
+    in several branches (each branch prunes columns differently, so Spark could not reuse
+    one parse between them)."""
+    return _docs(spark, folder).checkpoint(eager=True)
+
+
 def _entries(spark: SparkSession, folder: str) -> DataFrame:
     return index.scan_index(Tables(spark, folder).index_lines)
 
@@ -168,7 +175,7 @@ def unmapped_tag_census(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tag_conflict_census(spark: SparkSession, folder: str) -> DataFrame:
-    docs = _docs(spark, folder)
+    docs = _parsed_once(spark, folder)
     return census.tag_conflict_census(facts.context_conflicts(docs), facts.parse_rejects(docs), docs)
 
 
@@ -194,7 +201,7 @@ def quarterize_repeat(spark: SparkSession, folder: str) -> DataFrame:
 
 def _tables(spark: SparkSession, folder: str) -> reports.ReportTables:
     t = Tables(spark, folder)
-    return reports.report_tables(_docs(spark, folder), t.stored_fields, t.stored_reports)
+    return reports.report_tables(_parsed_once(spark, folder), t.stored_fields, t.stored_reports)
 
 
 def map_metrics(spark: SparkSession, folder: str) -> DataFrame:

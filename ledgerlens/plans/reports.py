@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.keys import document_filing_id, is_periodic
 from ledgerlens.operators import facts as fx
 from ledgerlens.operators.merge import REPORT_COLUMNS, raw_field_changes, upsert_raw_fields, upsert_reports
-from ledgerlens.operators.metrics import document_tag_values, map_metrics, validate_reports
+from ledgerlens.operators.metrics import document_tag_values, map_metrics, validate_reports, validity
 from ledgerlens.operators.periods import quarterize
 from ledgerlens.sources.xbrl import DOC_META, documents
 
@@ -86,7 +86,7 @@ def derived_tables(
     quarterized = quarterize(selected, stored_fields, method)
     metrics = map_metrics(report_documents(status), document_tag_values(selected, quarterized))
     validation = validate_reports(metrics)
-    valid = metrics.join(validation.filter("valid").select("doc_id"), "doc_id", "left_semi")
+    valid = metrics.filter(validity()[0])
     return DerivedTables(
         quarterized=quarterized,
         metrics=metrics,

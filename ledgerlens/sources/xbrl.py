@@ -59,6 +59,16 @@ def document_text(content: Column) -> Column:
     return F.make_valid_utf8(content.cast("string"))
 
 
+def spread_for_parsing(rows: DataFrame) -> DataFrame:
+    """Parsing is CPU-bound per document. When a scan yields fewer splits than there are
+    cores (a few large row groups), spread the rows round-robin first; a large corpus
+    already has many more splits than cores and is left as it is (no shuffle)."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.rdd.getNumPartitions() < cores:
+        return rows.repartition(cores)
+    return rows
+
+
 def _tag_sequence_pattern(catalogue: Sequence[str]) -> str:
     names = "|".join(re.escape(t) for t in catalogue)
     return r"<(?:[A-Za-z_][\w.\-]*:)?(" + names + r")(?=[\s/>])"
@@ -90,7 +100,9 @@ def parse_instances(instance_docs: DataFrame, catalogue: Sequence[str] = CATALOG
     the 0-based position among the document's facts of the same tag; n_tag is how many
     facts that tag has in the document.
     """
-    text = instance_docs.select(*DOC_META, "landed_at", document_text(F.col("content")).alias("_text"))
+    text = spread_for_parsing(instance_docs).select(
+        *DOC_META, "landed_at", document_text(F.col("content")).alias("_text")
+    )
     x = F.from_xml(F.col("_text"), instance_schema(catalogue), XML_OPTIONS)
     seq = F.regexp_extract_all(F.col("_text"), F.lit(_tag_sequence_pattern(catalogue)), 1)
     parsed = text.select(*DOC_META, "landed_at", x.alias("_x"), seq.alias("_seq"))
@@ -176,7 +188,7 @@ def element_counts(instance_docs: DataFrame) -> DataFrame:
     row. The document is parsed to a VARIANT whose root object holds one key per child
     name; a repeated name is an array. Attribute keys ('@...') and root text are skipped.
     """
-    text = instance_docs.select("doc_id", document_text(F.col("content")).alias("_text"))
+    text = spread_for_parsing(instance_docs).select("doc_id", document_text(F.col("content")).alias("_text"))
     # The VARIANT reader fails on a malformed document instead of returning NULL, so only
     # documents that pass the permissive reader are given to it.
     check = F.from_xml(F.col("_text"), "_corrupt_record string", XML_OPTIONS)
