@@ -51,6 +51,20 @@ def periodic_outcomes(statuses: DataFrame) -> DataFrame:
     )
 
 
+def parse_success_rate(outcomes: DataFrame) -> DataFrame:
+    """Per index year: periodic documents, how many gave a valid report, and the share.
+    This is the coverage figure that tells how much of a year's filings the parser and
+    the metric mapping can use."""
+    return (
+        outcomes.groupBy(F.col("index_year").alias("year"))
+        .agg(
+            F.count(F.lit(1)).alias("n_periodic"),
+            F.count_if(F.col("valid")).cast("bigint").alias("n_valid"),
+        )
+        .withColumn("success_rate", F.col("n_valid") / F.col("n_periodic"))
+    )
+
+
 def _batched(outcomes: DataFrame) -> DataFrame:
     return with_global_index(outcomes, PROCESS_ORDER, "rank0").withColumn(
         "batch", F.floor(F.col("rank0") / BATCH_SIZE).cast("bigint")

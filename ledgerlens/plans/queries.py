@@ -28,6 +28,8 @@ CURRENT_RATIO_BOUNDS = (0.2, 0.6)
 CASH_MARGIN = ("operating_cash", "revenue")
 CASH_MARGIN_BOUNDS = (0.0, 1.0)
 LOOKUP_CIK = 9000001
+LOOKUP_REPORT_YEAR = 2014
+LOOKUP_REPORT_QUARTER = 3
 LOOKUP_CONTEXT_ID = "c-1"
 NOTES_CIK_FILTER = "9000001"
 PENDING_FILES = 20
@@ -244,6 +246,10 @@ def parse_progress(spark: SparkSession, folder: str) -> DataFrame:
     return progress.parse_progress(progress.periodic_outcomes(_tables(spark, folder).statuses))
 
 
+def parse_success_rate(spark: SparkSession, folder: str) -> DataFrame:
+    return progress.parse_success_rate(progress.periodic_outcomes(_tables(spark, folder).statuses))
+
+
 def pending_files(spark: SparkSession, folder: str) -> DataFrame:
     return progress.pending_files(Tables(spark, folder).instance_docs, PENDING_FILES)
 
@@ -256,7 +262,7 @@ def build_reports(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def lookup_report(spark: SparkSession, folder: str) -> DataFrame:
-    return screens.lookup_report(build_reports(spark, folder), LOOKUP_CIK, SCREEN_YEAR, SCREEN_QUARTER)
+    return screens.lookup_report(_tables(spark, folder).reports, LOOKUP_CIK, LOOKUP_REPORT_YEAR, LOOKUP_REPORT_QUARTER)
 
 
 def quarter_over_quarter(spark: SparkSession, folder: str) -> DataFrame:
