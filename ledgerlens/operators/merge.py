@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.catalogue import METRICS
 from ledgerlens.functions.keys import is_periodic
+from ledgerlens.operators.filings import archive_path_of
 from ledgerlens.sources.index import INDEX_KEY
 
 REPORT_COLUMNS = ["cik", "year", "quarter", "filing_id", *METRICS, "seq"]
@@ -33,23 +34,21 @@ def upsert_companies(companies: DataFrame, entries: DataFrame) -> DataFrame:
     return current.unionByName(changes).groupBy("cik").agg(F.max_by("name", "o").alias("name"))
 
 
-def register_files(new: DataFrame, manifest: DataFrame, extracted: DataFrame) -> DataFrame:
+def register_files(new: DataFrame, extracted: DataFrame) -> DataFrame:
     """Pending-file rows for new filings whose archive was extracted: per filing id the
     entry with the smallest (index_year, index_quarter, line_no) among those with an
-    instance wins. Columns include the instance bytes when ``extracted`` has them."""
-    ok = extracted.filter(F.col("error").isNull()).drop("error", "archive_id")
-    joined = (
-        new.join(manifest.select(*INDEX_KEY, "archive_path"), INDEX_KEY)
-        .join(ok, "archive_path")
-    )
-    payload = [c for c in ("member_name", "content") if c in ok.columns]
+    instance wins. Only archive metadata is joined and grouped here; ``archive_id`` names
+    the archive whose instance bytes belong to the row."""
+    ok = extracted.filter(F.col("error").isNull()).select("archive_id", "archive_path", "member_name")
+    joined = new.withColumn("archive_path", archive_path_of(F.col("filename"))).join(ok, "archive_path")
     row = F.struct(
         "cik",
         F.col("index_year").alias("year"),
         F.col("index_quarter").alias("quarter"),
         F.col("line_no").alias("seq"),
         "form_type",
-        *payload,
+        "member_name",
+        "archive_id",
     )
     return (
         joined.groupBy("filing_id")

@@ -12,7 +12,7 @@ gathering one company's documents into one task:
 2. Each (cik, tag) series then has one entry per calendar quarter -- bounded by the time
    span, not by the number of filings -- and is folded in quarter order with
    ``aggregate`` into a quarter -> converted-value map. Every document (winner or not)
-   is converted against that history with a join on (cik, tag).
+   is converted against that history with a join on (cik, tag, quarter).
 """
 
 from __future__ import annotations
@@ -139,16 +139,32 @@ def ytd_facts(selected: DataFrame) -> DataFrame:
     )
 
 
+# A month span is at most eleven months, so a value covers at most three earlier quarters.
+MAX_QUARTERS_BACK = 3
+
+
 def quarterize(selected: DataFrame, stored_fields: DataFrame, method: str = "chain") -> DataFrame:
     """Single-quarter values of every selected year-to-date fact.
 
     ``selected`` is ``operators.facts.selected_facts`` (document meta kept). value is the
     raw value minus the converted values of the k previous quarters; ``complete`` is false
-    when a needed quarter was missing and the partial result was kept."""
+    when a needed quarter was missing and the partial result was kept.
+
+    Facts meet their history keyed by (cik, tag, quarter): each quarter of a history
+    carries the converted values of the quarters just before it, so one filer's facts
+    spread over all of its quarters instead of meeting in one join key."""
     facts = ytd_facts(selected)
     history = converted_history(facts, stored_fields, method)
-    joined = facts.join(history, ["cik", "tag"], "left")
-    hist = F.coalesce(F.col("history"), _empty_history())
+    window = history.select("cik", "tag", F.explode(F.map_keys("history")).alias("t"), "history").select(
+        "cik",
+        "tag",
+        "t",
+        F.map_filter(
+            "history", lambda q, v: (q < F.col("t")) & (q >= F.col("t") - MAX_QUARTERS_BACK)
+        ).alias("prior"),
+    )
+    joined = facts.join(window, ["cik", "tag", "t"], "left")
+    hist = F.coalesce(F.col("prior"), _empty_history())
     d = _deduction(hist, F.col("t"), F.col("k"), method)
     return joined.select(
         "doc_id",

@@ -82,7 +82,7 @@ def missing_archives(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     entries = _entries(spark, folder)
     new = filings.new_filings(entries, filings.stored_filing_ids(t.instance_docs))
-    return filings.missing_archives(new, filings.fetch_manifest(entries), t.filing_archives)
+    return filings.missing_archives(new, t.filing_archives)
 
 
 def extract_instances(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,8 +93,8 @@ def register_files(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     entries = _entries(spark, folder)
     new = filings.new_filings(entries, filings.stored_filing_ids(t.instance_docs))
-    extracted = archives.extract_instances(t.filing_archives, keep_content=False).drop("content")
-    return merge.register_files(new, filings.fetch_manifest(entries), extracted).select(
+    extracted = archives.extract_instances(t.filing_archives, keep_content=False)
+    return merge.register_files(new, extracted).select(
         "filing_id", "cik", "year", "quarter", "seq", "form_type", "member_name", "parsed", "parse_error"
     )
 
