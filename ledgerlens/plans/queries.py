@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators import census, facts, filings, merge, metrics, notes, periods, progress, screens
 from ledgerlens.plans import ingest, reports
-from ledgerlens.plans.workspace import new_work_dir
+from ledgerlens.workspace import checkpointed, new_work_dir
 from ledgerlens.sources import archives, index, xbrl
 from ledgerlens.sources.tables import Tables
 
@@ -43,7 +43,7 @@ def _parsed_once(spark: SparkSession, folder: str) -> DataFrame:
     """Parsed documents written once to the checkpoint folder, for queries that read them
     in several branches (each branch prunes columns differently, so Spark could not reuse
     one parse between them)."""
-    return _docs(spark, folder).checkpoint(eager=True)
+    return checkpointed(_docs(spark, folder))
 
 
 def _entries(spark: SparkSession, folder: str) -> DataFrame:

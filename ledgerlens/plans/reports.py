@@ -20,6 +20,7 @@ from ledgerlens.operators.merge import REPORT_COLUMNS, raw_field_changes, upsert
 from ledgerlens.operators.metrics import document_tag_values, map_metrics, validate_reports, validity
 from ledgerlens.operators.periods import quarterize
 from ledgerlens.sources.xbrl import DOC_META, documents
+from ledgerlens.workspace import checkpointed
 
 
 @dataclass
@@ -133,7 +134,7 @@ def build_reports(
 
     Writes ``raw_fields``, ``reports`` (partitioned by year and quarter), ``file_status``
     and ``rejects``. Non-periodic forms are marked parsed without error."""
-    docs = documents(instance_docs).checkpoint(eager=True)
+    docs = checkpointed(documents(instance_docs))
     t = report_tables(docs, stored_fields, stored_reports, method)
     t.raw_fields.write.mode("errorifexists").parquet(f"{out_dir}/raw_fields")
     t.reports.write.mode("errorifexists").partitionBy("year", "quarter").parquet(f"{out_dir}/reports")
