@@ -83,3 +83,32 @@ def company_renames(companies: DataFrame, entries: DataFrame) -> DataFrame:
     return linked.filter(F.col("old_name").isNotNull() & (F.col("old_name") != F.col("name"))).select(
         "cik", "index_year", "index_quarter", "line_no", "old_name", F.col("name").alias("new_name")
     )
+
+
+def segment_wins(selected: DataFrame) -> DataFrame:
+    """Per tag and index year: documents with a selected value, and how many of those
+    values come from a segment context rather than the company as a whole. Selection does
+    not look at segments, so a segment figure can win a tie on the period date."""
+    return selected.groupBy("tag", F.col("index_year").alias("year")).agg(
+        F.count(F.lit(1)).alias("n_docs"),
+        F.count_if(F.coalesce(F.col("has_segment"), F.lit(False))).cast("bigint").alias("n_segment_wins"),
+    )
+
+
+def filer_lag(selected: DataFrame, docs: DataFrame) -> DataFrame:
+    """Per company and form: how many days after the end of the reported period filings
+    land. A document's period end is the latest period date among its selected facts."""
+    period_end = selected.groupBy("doc_id").agg(F.max("period_date").alias("period_end"))
+    landed = docs.select("doc_id", "cik", "form_type", "landed_at").dropDuplicates(["doc_id"])
+    lag = F.datediff(F.to_date("landed_at"), F.col("period_end"))
+    return (
+        landed.join(period_end, "doc_id")
+        .filter(F.col("period_end").isNotNull())
+        .groupBy("cik", "form_type")
+        .agg(
+            F.count(F.lit(1)).alias("n_filings"),
+            F.avg(lag).alias("avg_lag_days"),
+            F.min(lag).alias("min_lag_days"),
+            F.max(lag).alias("max_lag_days"),
+        )
+    )

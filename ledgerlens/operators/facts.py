@@ -215,7 +215,7 @@ def _per_tag(docs: DataFrame, strict: bool) -> DataFrame:
     cands = candidate_facts(docs, strict).withColumn("_shape", _shape())
     period_date = F.coalesce(F.col("end_date"), F.col("instant"))
     winner = F.struct(
-        "pos", "value", "value_ok", "start_date", period_date.alias("period_date"), "variable_period"
+        "pos", "value", "value_ok", "start_date", period_date.alias("period_date"), "variable_period", "has_segment"
     )
     order = F.struct(F.coalesce(period_date, F.lit(EARLIEST_DATE).cast("date")), F.col("pos"))
     return cands.groupBy(*DOC_META, "tag").agg(
@@ -235,7 +235,10 @@ def selected_facts(docs: DataFrame, strict: bool = False) -> DataFrame:
     return (
         _per_tag(docs, strict)
         .filter(~F.col("conflict"))
-        .select(*DOC_META, "tag", "w.pos", "w.value", "w.value_ok", "w.start_date", "w.period_date", "w.variable_period")
+        .select(
+            *DOC_META, "tag", "w.pos", "w.value", "w.value_ok", "w.start_date", "w.period_date", "w.variable_period",
+            "w.has_segment",
+        )
     )
 
 

@@ -181,6 +181,15 @@ def tag_conflict_census(spark: SparkSession, folder: str) -> DataFrame:
     return census.tag_conflict_census(facts.context_conflicts(docs), facts.parse_rejects(docs), docs)
 
 
+def segment_wins(spark: SparkSession, folder: str) -> DataFrame:
+    return census.segment_wins(facts.selected_facts(_docs(spark, folder)))
+
+
+def filer_lag(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return census.filer_lag(facts.selected_facts(_docs(spark, folder)), t.instance_docs)
+
+
 # --- periods, metrics and the report job ----------------------------------------------
 
 

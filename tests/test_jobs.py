@@ -128,3 +128,14 @@ def test_ingest_rerun_adds_nothing(spark, tmp_dir):
     assert spark.read.parquet(f"{store}/documents").count() == 1
     assert spark.read.parquet(f"{store}/pending_files").count() == 1
     assert {r["error"] for r in spark.read.parquet(f"{store}/rejects/archives").collect()} == {"corrupt"}
+
+
+def test_report_job_rerun_on_its_own_output_changes_nothing(spark, tmp_dir):
+    docs = corpus(spark)
+    stored = spark.createDataFrame([(11, 2013, 4, CASH, 5, 1)], STORED_FIELDS)
+    first = reports.build_reports(spark, docs, stored, spark.createDataFrame([], reports.REPORT_SCHEMA), f"{tmp_dir}/1")
+    raw = spark.read.parquet(f"{tmp_dir}/1/raw_fields")
+    second = reports.build_reports(spark, docs, raw, first, f"{tmp_dir}/2")
+    assert sorted(map(tuple, second.collect())) == sorted(map(tuple, first.collect()))
+    raw2 = spark.read.parquet(f"{tmp_dir}/2/raw_fields")
+    assert sorted(map(tuple, raw2.collect())) == sorted(map(tuple, raw.collect()))
