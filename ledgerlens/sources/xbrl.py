@@ -12,8 +12,9 @@ Documents are parsed on the JVM with Spark's built-in ``from_xml``:
 
 ``parse_instances`` is narrow: one output row per delivered row, no shuffle, and the XML
 text is dropped as soon as it is parsed. ``documents`` then removes repeated deliveries
-with a single shuffle on ``doc_id`` of the parsed (much smaller) rows; every per-document
-and per-(document, tag) step downstream reuses that partitioning.
+with a single shuffle on ``doc_id`` of the parsed (much smaller) rows, combining copies
+map-side first; every per-document and per-(document, tag) step downstream reuses that
+partitioning.
 """
 
 from __future__ import annotations
@@ -168,8 +169,10 @@ def documents(instance_docs: DataFrame, catalogue: Sequence[str] = CATALOGUE_TAG
     """One parsed row per distinct doc_id (repeated deliveries are exact copies).
 
     The only shuffle is by doc_id, and it carries parsed contexts and catalogue facts,
-    never XML text."""
-    return parse_instances(instance_docs, catalogue).repartition("doc_id").dropDuplicates(["doc_id"])
+    never XML text. Copies are dropped map-side first (partial aggregation), so even a
+    document delivered millions of times sends at most one row per task to its reducer;
+    the result stays hash-partitioned by doc_id for the per-document steps after it."""
+    return parse_instances(instance_docs, catalogue).dropDuplicates(["doc_id"])
 
 
 # Names of top-level elements that are structure, not facts.
