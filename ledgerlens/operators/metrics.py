@@ -10,9 +10,6 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.catalogue import METRIC_MAPPING, VALIDATION_NAMES
 from ledgerlens.functions.keys import document_filing_id
 
-REPORT_META = ["doc_id", "cik", "year", "quarter", "seq", "filing_id"]
-
-
 def _magnitude(c: Column) -> Column:
     # Decimal keeps |Long.MIN_VALUE| exact and cannot overflow.
     return F.abs(c.cast("decimal(20,0)"))
@@ -108,7 +105,6 @@ def missing_metric_counts(metrics: DataFrame) -> DataFrame:
     return per_metric.join(F.broadcast(per_year), "year").select("year", "metric", "n_missing", "n_invalid")
 
 
-
 def reports_from_raw_fields(raw_fields: DataFrame) -> DataFrame:
     """Valid reports (cik, year, quarter and the nine metrics) computed from long raw
     fields (cik, year, quarter, tag, value), one per company-quarter."""

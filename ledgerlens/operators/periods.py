@@ -89,13 +89,15 @@ def _empty_history() -> Column:
 
 def converted_history(
     ytd_facts: DataFrame, stored_fields: DataFrame, method: str = "chain",
-    variable_tags: Sequence[str] = VARIABLE_PERIOD_TAGS,
+    variable_tags: Sequence[str] = VARIABLE_PERIOD_TAGS, seed: DataFrame | None = None,
 ) -> DataFrame:
     """(cik, tag, history): quarter index -> converted value, per company and tag.
 
     ``ytd_facts`` holds the selected facts of variable-period tags: cik, tag, t, seq,
     doc_id, raw_value, k. A quarter's value comes from its last document in (seq, doc_id)
-    order; a quarter without documents takes the stored (already quarterly) value."""
+    order; a quarter without documents takes the stored (already quarterly) value.
+    ``seed`` (cik, tag, t, value) adds already converted values of earlier quarters, so a
+    history can be continued from a given quarter instead of rebuilt from the start."""
     from_docs = ytd_facts.groupBy("cik", "tag", "t").agg(
         F.max_by(F.struct("raw_value", "k"), F.struct("seq", "doc_id")).alias("e")
     ).select("cik", "tag", "t", F.lit(1).alias("src"), "e.raw_value", "e.k")
@@ -107,6 +109,10 @@ def converted_history(
         F.col("value").alias("raw_value"),
         F.lit(0).alias("k"),
     )
+    if seed is not None:
+        from_store = from_store.unionByName(
+            seed.select("cik", "tag", "t", F.lit(0).alias("src"), F.col("value").alias("raw_value"), F.lit(0).alias("k"))
+        )
     per_quarter = (
         from_docs.unionByName(from_store)
         .groupBy("cik", "tag", "t")
@@ -143,7 +149,9 @@ def ytd_facts(selected: DataFrame) -> DataFrame:
 MAX_QUARTERS_BACK = 3
 
 
-def quarterize(selected: DataFrame, stored_fields: DataFrame, method: str = "chain") -> DataFrame:
+def quarterize(
+    selected: DataFrame, stored_fields: DataFrame, method: str = "chain", seed: DataFrame | None = None
+) -> DataFrame:
     """Single-quarter values of every selected year-to-date fact.
 
     ``selected`` is ``operators.facts.selected_facts`` (document meta kept). value is the
@@ -152,9 +160,10 @@ def quarterize(selected: DataFrame, stored_fields: DataFrame, method: str = "cha
 
     Facts meet their history keyed by (cik, tag, quarter): each quarter of a history
     carries the converted values of the quarters just before it, so one filer's facts
-    spread over all of its quarters instead of meeting in one join key."""
+    spread over all of its quarters instead of meeting in one join key. ``seed`` is passed
+    to ``converted_history``."""
     facts = ytd_facts(selected)
-    history = converted_history(facts, stored_fields, method)
+    history = converted_history(facts, stored_fields, method, seed=seed)
     window = history.select("cik", "tag", F.explode(F.map_keys("history")).alias("t"), "history").select(
         "cik",
         "tag",
@@ -176,3 +185,8 @@ def quarterize(selected: DataFrame, stored_fields: DataFrame, method: str = "cha
         F.try_subtract(F.col("raw_value"), d["total"]).alias("value"),
         d["complete"].alias("complete"),
     )
+
+
+def history_rows(history: DataFrame) -> DataFrame:
+    """(cik, tag, t, value) rows of ``converted_history`` maps."""
+    return history.select("cik", "tag", F.explode("history").alias("t", "value"))

@@ -1,6 +1,7 @@
 """The report job: stored documents to merged raw fields, valid reports and file statuses.
 
-``report_tables`` declares every table of the job lazily from three inputs; ``build_reports``
+``report_tables`` declares every table of the job lazily from parsed documents and the two
+stored tables; ``build_reports``
 runs it: the parsed documents are checkpointed once (so the XML is parsed once however
 many tables are written, and the doc_id partitioning survives), then each table is written
 to its own folder. Reports are written partitioned by (year, quarter), so a screen of one
@@ -80,12 +81,16 @@ def derived_tables(
     stored_fields: DataFrame,
     stored_reports: DataFrame,
     method: str = "chain",
+    seed: DataFrame | None = None,
+    share=None,
 ) -> DerivedTables:
     """Everything after fact selection. Every table is a function of one company's rows
     (conversion per company and tag, merges per company-quarter, statuses per document),
-    so it can be recomputed for a subset of companies."""
-    quarterized = quarterize(selected, stored_fields, method)
-    metrics = map_metrics(report_documents(status), document_tag_values(selected, quarterized))
+    so it can be recomputed for a subset of companies -- or, given the converted values
+    of the quarters before it as ``seed``, for a company's quarters from one onward."""
+    share = share or (lambda df: df)  # e.g. ``checkpointed``, when several tables are written
+    quarterized = share(quarterize(selected, stored_fields, method, seed))
+    metrics = share(map_metrics(report_documents(status), document_tag_values(selected, quarterized)))
     validation = validate_reports(metrics)
     valid = metrics.filter(validity()[0])
     return DerivedTables(
@@ -117,11 +122,6 @@ def report_tables(
     )
 
 
-def reports_of(instance_docs: DataFrame, stored_fields: DataFrame, stored_reports: DataFrame) -> DataFrame:
-    """The merged report table, declared lazily (no writes)."""
-    return report_tables(documents(instance_docs), stored_fields, stored_reports).reports
-
-
 def build_reports(
     spark: SparkSession,
     instance_docs: DataFrame,
