@@ -248,3 +248,39 @@ def select_facts(docs: DataFrame, strict: bool = False) -> DataFrame:
     return selected_facts(docs, strict).select(
         "doc_id", "tag", "pos", "value", "value_ok", "start_date", "period_date"
     )
+
+
+def segment_facts(docs: DataFrame) -> DataFrame:
+    """Every fact reported for a segment context, next to the company total of the same
+    tag and period in the same document (NULL when the filing gives no total for it).
+
+    A segment figure (one product line, one region) and the company-wide figure share a
+    tag and a period and differ only in their context; fact selection does not tell them
+    apart, so this table shows how large each segment is against its total. When a
+    document repeats the total, the later one in the document counts. Grouping is by
+    (doc_id, tag, period), which the doc_id partitioning of ``docs`` already satisfies:
+    no shuffle, and a group never holds more than one document's facts of one tag."""
+    f = attached_facts(docs).filter("resolved")
+    is_segment = F.coalesce(F.col("has_segment"), F.lit(False))
+    period = ["start_date", "end_date", "instant"]
+    grouped = f.groupBy(*DOC_META, "tag", *period).agg(
+        F.max(F.when(~is_segment, F.struct("pos", "value"))).alias("_total"),
+        F.collect_list(F.when(is_segment, F.struct("pos", "context_ref", "value"))).alias("_segments"),
+    )
+    return grouped.select(
+        "doc_id", "cik", "index_year", "index_quarter", "tag", *period,
+        F.col("_total.value").alias("total_value"),
+        F.explode("_segments").alias("s"),
+    ).select(
+        "doc_id",
+        "cik",
+        F.col("index_year").alias("year"),
+        F.col("index_quarter").alias("quarter"),
+        "tag",
+        *period,
+        F.col("s.pos").alias("pos"),
+        F.col("s.context_ref").alias("context_ref"),
+        F.col("s.value").alias("segment_value"),
+        "total_value",
+        F.try_divide(F.col("s.value").cast("double"), F.col("total_value").cast("double")).alias("share"),
+    )

@@ -61,21 +61,21 @@ def register_files(new: DataFrame, extracted: DataFrame) -> DataFrame:
 
 def raw_field_changes(selected: DataFrame, quarterized: DataFrame) -> DataFrame:
     """Selected fields of periodic documents keyed (cik, year, quarter, tag), with
-    year-to-date tags converted to single quarters."""
-    q = quarterized.select("doc_id", "tag", F.col("value").alias("_q"))
-    return (
-        selected.filter(is_periodic(F.col("form_type")))
-        .join(q, ["doc_id", "tag"], "left")
-        .select(
-            "cik",
-            F.col("index_year").alias("year"),
-            F.col("index_quarter").alias("quarter"),
-            "tag",
-            F.when(F.col("variable_period"), F.col("_q")).otherwise(F.col("value")).alias("value"),
-            "seq",
-            "doc_id",
-        )
+    year-to-date tags converted to single quarters. ``quarterized``
+    (``periods.quarterized_facts``) holds exactly the converted year-to-date rows of
+    ``selected``, so the two halves are stacked rather than joined."""
+    cols = ["cik", "year", "quarter", "tag", "value", "seq", "doc_id"]
+    fixed = selected.filter(is_periodic(F.col("form_type")) & ~F.col("variable_period")).select(
+        "cik",
+        F.col("index_year").alias("year"),
+        F.col("index_quarter").alias("quarter"),
+        "tag",
+        "value",
+        "seq",
+        "doc_id",
     )
+    converted = quarterized.filter(is_periodic(F.col("form_type"))).select(*cols)
+    return fixed.unionByName(converted)
 
 
 def upsert_raw_fields(stored_fields: DataFrame, changes: DataFrame) -> DataFrame:

@@ -33,13 +33,13 @@ def metric_expr(fields: Column, alternatives: Sequence[Sequence[str]]) -> Column
 
 def document_tag_values(selected: DataFrame, quarterized: DataFrame) -> DataFrame:
     """(doc_id, fields): each document's own selected values as a tag -> value map, with
-    year-to-date tags replaced by their single-quarter values."""
-    q = quarterized.select("doc_id", "tag", F.col("value").alias("_q"))
-    values = selected.join(q, ["doc_id", "tag"], "left").select(
-        "doc_id",
-        "tag",
-        F.when(F.col("variable_period"), F.col("_q")).otherwise(F.col("value")).alias("value"),
-    )
+    year-to-date tags replaced by their single-quarter values.
+
+    ``quarterized`` holds exactly the year-to-date rows of ``selected``, converted, so the
+    two halves are stacked instead of joined: one shuffle on doc_id instead of a join
+    shuffle on (doc_id, tag) followed by a second one for the grouping."""
+    fixed = selected.filter(~F.col("variable_period")).select("doc_id", "tag", "value")
+    values = fixed.unionByName(quarterized.select("doc_id", "tag", "value"))
     return values.groupBy("doc_id").agg(
         F.map_from_entries(F.collect_list(F.struct("tag", "value"))).alias("fields")
     )

@@ -139,6 +139,7 @@ def ytd_facts(selected: DataFrame) -> DataFrame:
         F.col("index_quarter").alias("quarter"),
         quarter_index(F.col("index_year"), F.col("index_quarter")).alias("t"),
         "seq",
+        "form_type",
         "tag",
         F.col("value").alias("raw_value"),
         quarters_covered(F.col("start_date"), F.col("period_date")).alias("k"),
@@ -149,19 +150,10 @@ def ytd_facts(selected: DataFrame) -> DataFrame:
 MAX_QUARTERS_BACK = 3
 
 
-def quarterize(
+def quarterized_facts(
     selected: DataFrame, stored_fields: DataFrame, method: str = "chain", seed: DataFrame | None = None
 ) -> DataFrame:
-    """Single-quarter values of every selected year-to-date fact.
-
-    ``selected`` is ``operators.facts.selected_facts`` (document meta kept). value is the
-    raw value minus the converted values of the k previous quarters; ``complete`` is false
-    when a needed quarter was missing and the partial result was kept.
-
-    Facts meet their history keyed by (cik, tag, quarter): each quarter of a history
-    carries the converted values of the quarters just before it, so one filer's facts
-    spread over all of its quarters instead of meeting in one join key. ``seed`` is passed
-    to ``converted_history``."""
+    """``quarterize`` with each document's seq and form_type kept, for the report job."""
     facts = ytd_facts(selected)
     history = converted_history(facts, stored_fields, method, seed=seed)
     window = history.select("cik", "tag", F.explode(F.map_keys("history")).alias("t"), "history").select(
@@ -184,9 +176,30 @@ def quarterize(
         "raw_value",
         F.try_subtract(F.col("raw_value"), d["total"]).alias("value"),
         d["complete"].alias("complete"),
+        "seq",
+        "form_type",
     )
 
 
+QUARTERIZED_COLUMNS = ["doc_id", "cik", "year", "quarter", "tag", "raw_value", "value", "complete"]
+
+
+def quarterize(
+    selected: DataFrame, stored_fields: DataFrame, method: str = "chain", seed: DataFrame | None = None
+) -> DataFrame:
+    """Single-quarter values of every selected year-to-date fact.
+
+    ``selected`` is ``operators.facts.selected_facts`` (document meta kept). value is the
+    raw value minus the converted values of the k previous quarters; ``complete`` is false
+    when a needed quarter was missing and the partial result was kept.
+
+    Facts meet their history keyed by (cik, tag, quarter): each quarter of a history
+    carries the converted values of the quarters just before it, so one filer's facts
+    spread over all of its quarters instead of meeting in one join key. ``seed`` is passed
+    to ``converted_history``."""
+    return quarterized_facts(selected, stored_fields, method, seed).select(*QUARTERIZED_COLUMNS)
+
+
 def history_rows(history: DataFrame) -> DataFrame:
     """(cik, tag, t, value) rows of ``converted_history`` maps."""
     return history.select("cik", "tag", F.explode("history").alias("t", "value"))

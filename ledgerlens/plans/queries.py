@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.operators import census, facts, filings, merge, metrics, notes, periods, progress, screens
+from ledgerlens.operators import census, facts, filings, history, merge, metrics, notes, periods, progress, screens
 from ledgerlens.plans import ingest, reports
 from ledgerlens.workspace import checkpointed, new_work_dir
 from ledgerlens.sources import archives, index, xbrl
@@ -185,6 +185,10 @@ def segment_wins(spark: SparkSession, folder: str) -> DataFrame:
     return census.segment_wins(facts.selected_facts(_docs(spark, folder)))
 
 
+def segment_facts(spark: SparkSession, folder: str) -> DataFrame:
+    return facts.segment_facts(_docs(spark, folder))
+
+
 def filer_lag(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return census.filer_lag(facts.selected_facts(_docs(spark, folder)), t.instance_docs)
@@ -278,6 +282,15 @@ def quarter_over_quarter(spark: SparkSession, folder: str) -> DataFrame:
     return screens.quarter_over_quarter(_tables(spark, folder).reports)
 
 
+def ratio_history(spark: SparkSession, folder: str) -> DataFrame:
+    return history.ratio_history(_tables(spark, folder).reports, LOOKUP_CIK)
+
+
+def restatement_changes(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return history.restatement_changes(t.metrics, t.docs.select("doc_id", "form_type"))
+
+
 # --- screens ----------------------------------------------------------------------------
 
 

@@ -19,7 +19,7 @@ from ledgerlens.functions.keys import document_filing_id, is_periodic
 from ledgerlens.operators import facts as fx
 from ledgerlens.operators.merge import REPORT_COLUMNS, raw_field_changes, upsert_raw_fields, upsert_reports
 from ledgerlens.operators.metrics import document_tag_values, map_metrics, validate_reports, validity
-from ledgerlens.operators.periods import quarterize
+from ledgerlens.operators.periods import quarterized_facts
 from ledgerlens.sources.xbrl import DOC_META, documents
 from ledgerlens.workspace import checkpointed
 
@@ -89,7 +89,7 @@ def derived_tables(
     so it can be recomputed for a subset of companies -- or, given the converted values
     of the quarters before it as ``seed``, for a company's quarters from one onward."""
     share = share or (lambda df: df)  # e.g. ``checkpointed``, when several tables are written
-    quarterized = share(quarterize(selected, stored_fields, method, seed))
+    quarterized = share(quarterized_facts(selected, stored_fields, method, seed))
     metrics = share(map_metrics(report_documents(status), document_tag_values(selected, quarterized)))
     validation = validate_reports(metrics)
     valid = metrics.filter(validity()[0])

@@ -33,8 +33,24 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
+# Adaptive execution plans a query stage by stage, so before it runs the plan reports no
+# output partitioning, and a checkpoint taken under it forgets how its rows are spread.
+ADAPTIVE = "spark.sql.adaptive.enabled"
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
-    """``df`` written once to the checkpoint folder (lineage cut, partitioning kept), so
-    several readers share one computation and a lost executor does not recompute it."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """``df`` written once to the checkpoint folder (lineage cut), so several readers share
+    one computation and a lost executor does not recompute it.
+
+    The written stage is planned without adaptive execution, so the checkpoint records the
+    partitioning of its last shuffle (``documents`` hashes by doc_id) and later
+    aggregations by that key run without another exchange. Only this one stage is planned
+    statically; the setting is restored before the call returns."""
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    previous = spark.conf.get(ADAPTIVE, "true")
+    spark.conf.set(ADAPTIVE, "false")
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        spark.conf.set(ADAPTIVE, previous)
