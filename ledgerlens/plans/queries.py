@@ -216,7 +216,7 @@ def quarterize_repeat(spark: SparkSession, folder: str) -> DataFrame:
 
 def _tables(spark: SparkSession, folder: str) -> reports.ReportTables:
     t = Tables(spark, folder)
-    return reports.report_tables(_parsed_once(spark, folder), t.stored_fields, t.stored_reports)
+    return reports.report_tables(_parsed_once(spark, folder), t.stored_fields, t.stored_reports, share=checkpointed)
 
 
 def map_metrics(spark: SparkSession, folder: str) -> DataFrame:
