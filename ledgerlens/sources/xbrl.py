@@ -130,28 +130,27 @@ def parse_instances(instance_docs: DataFrame, catalogue: Sequence[str] = CATALOG
     )
 
     # Restore document order across tags: the j-th occurrence of a tag name in the text
-    # is the tag's j-th parsed fact. If the text holds extra occurrences (in a comment,
-    # say), the counts disagree and facts stay in catalogue order.
-    seq_c = F.col("_seq")
-    occurrence_keys = F.transform(
-        seq_c,
-        lambda t, i: F.struct(
-            F.concat(t, F.lit("#"), F.size(F.filter(F.slice(seq_c, 1, i), lambda s: s == t)).cast("string")).alias(
-                "k"
-            ),
-            i.alias("v"),
-        ),
+    # is the tag's j-th parsed fact. Sorting the names by (tag, position in the text) and
+    # the facts by (tag, pos) lines the two up element by element, in O(n log n) per
+    # document. If the text holds extra occurrences (in a comment, say), the tags no
+    # longer line up and the facts stay in catalogue order.
+    names = F.sort_array(F.transform(F.col("_seq"), lambda t, i: F.struct(t.alias("tag"), i.alias("i"))))
+    by_tag = F.sort_array(
+        F.transform(F.col("_facts"), lambda f: F.struct(f["tag"].alias("tag"), f["pos"].alias("pos"), f.alias("f")))
     )
-    staged = staged.withColumn("_order", F.map_from_entries(occurrence_keys))
-    keyed = F.transform(
-        F.col("_facts"),
-        lambda f: F.struct(
-            F.try_element_at(F.col("_order"), F.concat(f["tag"], F.lit("#"), f["pos"].cast("string"))).alias("doc_pos"),
-            f.alias("f"),
-        ),
+    paired = F.zip_with(
+        by_tag,
+        names,
+        lambda a, b: F.struct(b["i"].alias("doc_pos"), (a["tag"] == b["tag"]).alias("same"), a["f"].alias("f")),
     )
-    consistent = (F.size(F.col("_seq")) == F.size(F.col("_facts"))) & F.forall(keyed, lambda e: e["doc_pos"].isNotNull())
-    ordered = F.when(consistent, F.transform(F.sort_array(keyed), lambda e: e["f"])).otherwise(F.col("_facts"))
+    consistent = (F.size(F.col("_seq")) == F.size(F.col("_facts"))) & F.forall(paired, lambda e: e["same"])
+    ordered = F.when(
+        consistent,
+        F.transform(
+            F.sort_array(F.transform(paired, lambda e: F.struct(e["doc_pos"].alias("doc_pos"), e["f"].alias("f")))),
+            lambda e: e["f"],
+        ),
+    ).otherwise(F.col("_facts"))
     has_context = F.coalesce(
         F.exists(F.col("contexts"), lambda c: c["context_id"].isNotNull() & (c["context_id"] != "")), F.lit(False)
     )
