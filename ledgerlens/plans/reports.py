@@ -110,16 +110,17 @@ def report_tables(
     method: str = "chain",
     strict: bool = False,
     share=None,
+    share_derived=None,
 ) -> ReportTables:
     """All tables of the report job, from parsed documents (``sources.xbrl.documents``).
 
-    ``share`` (e.g. ``workspace.checkpointed``) is applied to the selected facts, the
-    converted facts and the metrics, which several tables read: each is then computed
-    once instead of once per reader. The selected facts are far smaller than the parsed
-    documents they come from, so writing them once costs less than selecting again."""
-    share = share or (lambda df: df)
-    selected = share(fx.selected_facts(docs, strict))
-    d = derived_tables(selected, doc_status(docs), stored_fields, stored_reports, method, share=share)
+    ``share`` (e.g. ``workspace.checkpointed``) is applied to the selected facts, which
+    the conversion, the metrics and the raw fields all read: they are then selected once.
+    They are far smaller than the parsed documents, so writing them once costs less than
+    selecting again. ``share_derived`` does the same for the converted facts and the
+    metrics, worth it when several derived tables are written."""
+    selected = (share or (lambda df: df))(fx.selected_facts(docs, strict))
+    d = derived_tables(selected, doc_status(docs), stored_fields, stored_reports, method, share=share_derived)
     return ReportTables(
         docs=docs,
         selected=selected,
@@ -146,7 +147,7 @@ def build_reports(
     Writes ``raw_fields``, ``reports`` (partitioned by year and quarter), ``file_status``
     and ``rejects``. Non-periodic forms are marked parsed without error."""
     docs = checkpointed(documents(instance_docs))
-    t = report_tables(docs, stored_fields, stored_reports, method, share=checkpointed)
+    t = report_tables(docs, stored_fields, stored_reports, method, share=checkpointed, share_derived=checkpointed)
     t.raw_fields.write.mode("errorifexists").parquet(f"{out_dir}/raw_fields")
     t.reports.write.mode("errorifexists").partitionBy("year", "quarter").parquet(f"{out_dir}/reports")
     t.statuses.write.mode("errorifexists").parquet(f"{out_dir}/file_status")
