@@ -6,6 +6,10 @@ partitions the rows, numbers them inside each partition, and adds each partition
 offset -- a prefix sum over one count per partition, which is the only part that meets in
 one place and is bounded by the number of partitions.
 
+``with_running_totals`` adds running sums in a total order the same way: each range
+partition sums its own rows in order, and a partition's offset is the sum of the totals of
+the partitions before it.
+
 ``previous_in_sequence`` gives each row the value of the row before it within a key
 without gathering a whole key into one task: rows are cut into chunks by a prefix of the
 order, the lag is taken inside each chunk, and a chunk's first row takes the last value
@@ -52,6 +56,32 @@ def with_global_index(df: DataFrame, order: Sequence[str], name: str = "idx", pa
     )
 
 
+def with_running_totals(
+    df: DataFrame, order: Sequence[str], columns: Sequence[str], prefix: str = "running_", partitions: int | None = None
+) -> DataFrame:
+    """Adds ``prefix + c``: the sum of ``c`` over this row and every row before it in
+    ``order`` (a total order), for each of ``columns``. No step sees more than one range
+    partition's rows plus one total per partition."""
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Checkpointed so the partition ids (which follow the range order) are fixed.
+    ranged = checkpointed(df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id()))
+    totals = ranged.groupBy("_part").agg(*[F.sum(c).alias(f"_t{i}") for i, c in enumerate(columns)])
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per partition: the offset table is bounded by the partition count.
+    offsets = totals.select(
+        "_part", *[F.coalesce(F.sum(f"_t{i}").over(before), F.lit(0)).alias(f"_o{i}") for i in range(len(columns))]
+    )
+    within = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        ranged.join(F.broadcast(offsets), "_part")
+        .select(
+            *df.columns,
+            *[(F.col(f"_o{i}") + F.sum(c).over(within)).alias(prefix + c) for i, c in enumerate(columns)],
+        )
+    )
+
+
 def previous_in_sequence(
     df: DataFrame,
     keys: Sequence[str],

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.keys import document_filing_id, is_periodic
-from ledgerlens.functions.ordering import with_global_index
+from ledgerlens.functions.ordering import with_global_index, with_running_totals
 
 PROCESS_ORDER = ["index_year", "index_quarter", "seq", "doc_id"]
 
@@ -84,23 +84,12 @@ def parse_outcomes(outcomes: DataFrame) -> DataFrame:
 
 
 def parse_progress(outcomes: DataFrame) -> DataFrame:
-    """Running valid and invalid totals after each batch.
-
-    Each document also gets its position among the documents of its own class (valid or
-    invalid) in the same order; the last document of a batch then tells the totals: if it
-    is valid with class position v, v + 1 documents are valid so far and the rest of the
-    rank0 + 1 documents are invalid (and symmetrically)."""
-    batched = _batched(outcomes)
-    by_class = with_global_index(batched.filter("valid"), PROCESS_ORDER, "class_pos").unionByName(
-        with_global_index(batched.filter(~F.col("valid")), PROCESS_ORDER, "class_pos")
-    )
-    last = by_class.groupBy("batch").agg(
-        F.max_by(F.struct("valid", "class_pos", "rank0"), F.col("rank0")).alias("l")
-    )
-    seen = F.col("l.rank0") + 1
-    same = F.col("l.class_pos") + 1
-    return last.select(
+    """Running valid and invalid totals after each batch: prefix sums of the per-batch
+    counts, in batch order. Only the per-batch rows (one per twenty documents) are
+    ordered a second time."""
+    running = with_running_totals(parse_outcomes(outcomes), ["batch"], ["n_valid", "n_invalid"])
+    return running.select(
         "batch",
-        F.when(F.col("l.valid"), same).otherwise(seen - same).cast("bigint").alias("total_valid"),
-        F.when(F.col("l.valid"), seen - same).otherwise(same).cast("bigint").alias("total_invalid"),
+        F.col("running_n_valid").cast("bigint").alias("total_valid"),
+        F.col("running_n_invalid").cast("bigint").alias("total_invalid"),
     )

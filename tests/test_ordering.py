@@ -3,7 +3,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.ordering import previous_in_sequence, with_global_index
+from ledgerlens.functions.ordering import previous_in_sequence, with_global_index, with_running_totals
 from ledgerlens.operators import progress
 
 
@@ -41,3 +41,16 @@ def test_batch_outcomes_and_running_totals(spark):
     assert got == expected_batches
     got_totals = {r["batch"]: (r["total_valid"], r["total_invalid"]) for r in progress.parse_progress(df).collect()}
     assert got_totals == totals
+
+
+def test_running_totals_equal_prefix_sums(spark):
+    random.seed(5)
+    rows = [(k, random.randint(-50, 50), random.randint(0, 3)) for k in random.sample(range(10_000), 500)]
+    df = spark.createDataFrame(rows, "k bigint, a bigint, b bigint")
+    got = {r["k"]: (r["running_a"], r["running_b"]) for r in with_running_totals(
+        df, ["k"], ["a", "b"], partitions=7).collect()}
+    expected, ta, tb = {}, 0, 0
+    for k, a, b in sorted(rows):
+        ta, tb = ta + a, tb + b
+        expected[k] = (ta, tb)
+    assert got == expected
