@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import graph_search, metric_tree, mixing, packing, tokens, url_rules
+from ledgerlens.workspace import checkpointed
 
 TOKENIZER = "byte_bpe_50k.json"
 END_OF_TEXT = 1
@@ -50,7 +51,8 @@ def pack_sequences(spark: SparkSession, folder: str) -> DataFrame:
     pieces = tokens.token_pieces(
         _table(spark, folder, "documents"), tokenizer_file(), SEQUENCE_TOKENS, END_OF_TEXT
     )
-    digests = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    # Written once: sorting pieces by length reads them twice.
+    digests = checkpointed(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
     return packing.pack(digests, SEQUENCE_TOKENS, ("doc_id", "start", "ids_crc32"))
 
 
