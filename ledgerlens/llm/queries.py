@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import graph_search, metric_tree, mixing, packing, tokens, url_rules
+from ledgerlens.llm import graph_search, metric_tree, mixing, near_duplicates, packing, tokens, url_rules
 from ledgerlens.workspace import checkpointed
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -75,3 +75,8 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def largest_embedding_products(spark: SparkSession, folder: str) -> DataFrame:
     """The 5 largest integer inner products of every fiftieth embedding, exactly."""
     return metric_tree.largest_products(_table(spark, folder, "embeddings"), every=50, top=5)
+
+
+def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's shingle count and the group of near duplicates it belongs to."""
+    return near_duplicates.near_duplicate_groups(_table(spark, folder, "documents"))
