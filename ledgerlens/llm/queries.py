@@ -7,7 +7,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import graph_search, metric_tree, mixing, near_duplicates, packing, tokens, url_rules
+from ledgerlens.llm import (
+    graph_search,
+    html_text,
+    metric_tree,
+    mixing,
+    near_duplicates,
+    packing,
+    tokens,
+    toxicity,
+    url_rules,
+)
 from ledgerlens.workspace import checkpointed
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -48,9 +58,13 @@ def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where every piece of every document lies in the packed training sequences."""
-    pieces = tokens.token_pieces(
-        _table(spark, folder, "documents"), tokenizer_file(), SEQUENCE_TOKENS, END_OF_TEXT
-    )
+    return packed(_table(spark, folder, "documents"))
+
+
+def packed(documents: DataFrame) -> DataFrame:
+    """``documents`` cut into pieces of up to 2048 token ids, each with a checksum of its ids
+    and its place in a sequence."""
+    pieces = tokens.token_pieces(documents, tokenizer_file(), SEQUENCE_TOKENS, END_OF_TEXT)
     # Written once: sorting pieces by length reads them twice.
     digests = checkpointed(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
     return packing.pack(digests, SEQUENCE_TOKENS, ("doc_id", "start", "ids_crc32"))
@@ -80,3 +94,22 @@ def largest_embedding_products(spark: SparkSession, folder: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's shingle count and the group of near duplicates it belongs to."""
     return near_duplicates.near_duplicate_groups(_table(spark, folder, "documents"))
+
+
+def judge_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its probabilities of being of low quality and toxic."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    return with_toxicity(documents, _table(spark, folder, "labels")).drop("text")
+
+
+def with_toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """``documents`` with p_low_quality, p_toxic and toxic (more likely than not)."""
+    labels = labels.withColumn("low_quality", 1 - F.col("quality"))
+    chain = toxicity.train(documents, labels, ("low_quality", "toxic"))
+    return toxicity.with_probabilities(documents, chain).withColumn("toxic", F.col("p_toxic") > 0.5)
+
+
+def extract_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's main text and its length."""
+    pages = html_text.with_main_text(_table(spark, folder, "pages").select("page_id", "url", "html"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
