@@ -19,12 +19,14 @@ group is expanded into all of its pairs. Shingles and sets are known by 64-bit h
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Mapping
 from functools import lru_cache
 from itertools import combinations
 from math import ceil, comb
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
@@ -38,35 +40,55 @@ LARGEST_SMALL_SET = 12
 # Cost of a shingle in an inverted list against that of a subset: it is also ordered by rarity,
 # paired, and its texts may be compared.
 LIST_COST = 10
-CACHED_WORDS = 500_000
-
-
-class _WordHashes(dict):
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        found = self[word] = xxhash.xxh3_64_intdigest(word)
-        return found
-
-
-# Python workers outlive their tasks, and with them what they have cached.
-@lru_cache(maxsize=1)
-def _word_hashes() -> _WordHashes:
-    return _WordHashes()
+PIECE_BYTES = 1 << 20
+FILTER_BITS = 1 << 26
+
+
+_SPACES = re.compile(rb"[\x20\x09-\x0D]")
+_IS_SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
+# A random number for each byte, the same for a letter of A-Z and its lower case.
+_BYTES = np.random.default_rng(5).integers(0, 1 << 64, 256, "uint64")[[b + 32 if 65 <= b <= 90 else b for b in range(256)]]
+_BASE = np.uint64(0x9E3779B97F4A7C15)
+
+
+def _word_hashes(text: bytes) -> np.ndarray:
+    """A 64-bit hash of every word in order: the sum of its bytes' numbers times powers."""
+    if not text:
+        return np.zeros(0, "uint64")
+    data = np.frombuffer(text, "uint8")
+    inside = np.r_[False, ~_IS_SPACE[data], False]
+    edges = np.flatnonzero(inside[1:] != inside[:-1])
+    start, length = edges[::2], edges[1::2] - edges[::2]
+    if not len(start):
+        return np.zeros(0, "uint64")
+    powers = np.cumprod(np.full(length.max(), _BASE))
+    first = np.cumsum(length) - length
+    place = np.arange(length.sum()) - np.repeat(first, length)
+    return np.add.reduceat(_BYTES[data[inside[1:-1]]] * powers[place], first)
+
+
+def _pieces(text: bytes) -> Iterator[bytes]:
+    """The text in pieces of whole words: hashing takes many times a piece's room."""
+    start = 0
+    while start < len(text):
+        space = _SPACES.search(text, start + PIECE_BYTES)
+        end = space.start() if space else len(text)
+        yield text[start:end]
+        start = end
 
 
 def shingles(text: str | None) -> np.ndarray:
     """Sorted distinct hashes of the text's 5-word shingles, A-Z in lower case. Fewer words
     than that make one shingle; no words make none."""
-    words = (text or "").encode(errors="surrogatepass").lower().split()  # bytes: ASCII letters and spaces only
-    hashes = np.fromiter(map(_word_hashes().__getitem__, words), "uint64", len(words))
-    if not words:
+    hashes = [_word_hashes(piece) for piece in _pieces((text or "").encode(errors="surrogatepass"))]
+    hashes = np.concatenate(hashes) if hashes else np.zeros(0, "uint64")
+    if not len(hashes):
         return hashes
-    width = min(WORDS, len(words))
-    count = len(words) - width + 1
+    width = min(WORDS, len(hashes))
+    count = len(hashes) - width + 1
     mixed = np.full(count, width, "uint64")
     for k in range(width):
-        mixed = (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + hashes[k : k + count]
+        mixed = (mixed ^ (mixed >> np.uint64(29))) * _BASE + hashes[k : k + count]
     mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
     return np.unique(mixed ^ (mixed >> np.uint64(32)))
 
@@ -165,11 +187,32 @@ def _small_links(docs: DataFrame, key: str, text: str, limit: int) -> DataFrame:
     )
 
 
+def _only(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``docs`` without most rows whose id isn't ``wanted``, so that their texts aren't shuffled.
+
+    The wanted ids set bits in a filter of 8 MB at most. With more ids than bits it lets all
+    rows pass; the join that follows decides."""
+    place = F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS))
+    parts = wanted.select(place.alias("place")).groupBy(F.bitmap_bucket_number("place").alias("bucket"))
+    parts = parts.agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits")).collect()
+    shared = docs.sparkSession.sparkContext.broadcast({r["bucket"]: bytes(r["bits"]) for r in parts})
+
+    def passes(buckets: pd.Series, positions: pd.Series) -> pd.Series:
+        bits = shared.value
+        return pd.Series(
+            [b in bits and bool(bits[b][p >> 3] >> (p & 7) & 1) for b, p in zip(buckets, positions, strict=True)], dtype=bool
+        )
+
+    return docs.where(F.pandas_udf(passes, "boolean")(F.bitmap_bucket_number(place), F.bitmap_bit_position(place)))
+
+
 def _similar_pairs(pairs: DataFrame, docs: DataFrame, profiles: DataFrame, key: str, text: str) -> DataFrame:
     """The ``pairs`` (a, b) of sets that link, by the whole texts of one document of each."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
     owners = profiles.join(wanted, "set").groupBy("set").agg(F.min("id").alias("id"))
-    texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).join(owners, "id").select("set", "text")
+    owners = checkpointed(owners).toDF("set", "id")
+    rows = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
+    texts = _only(rows, owners).join(owners, "id").select("set", "text")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cached = lru_cache(maxsize=64)(shingles)
