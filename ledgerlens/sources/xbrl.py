@@ -1,203 +1,185 @@
 """XBRL instance documents to nested rows.
 
-Documents are parsed on the JVM with Spark's built-in ``from_xml``:
-
-* bytes are decoded as UTF-8 whatever the declared charset, invalid sequences becoming
-  U+FFFD (``make_valid_utf8``);
-* elements are matched by local name (``ignoreNamespace``), so any prefix works;
-* only the context elements and the catalogue's fact elements are materialised (a narrow
-  schema), so a filing's other facts cost parsing time but no memory;
-* a document that is not well-formed (truncated, for example) comes back in the
-  ``_corrupt_record`` column and is marked ``well_formed = false``.
-
-``parse_instances`` is narrow: one output row per delivered row, no shuffle, and the XML
-text is dropped as soon as it is parsed. ``documents`` then removes repeated deliveries
-with a single shuffle on ``doc_id`` of the parsed (much smaller) rows, combining copies
-map-side first; every per-document and per-(document, tag) step downstream reuses that
-partitioning.
+Every document is read once, by the standard library's ``expat`` parser, inside its Arrow
+batch. Spark's own XML functions lose the order of elements, cut texts at comments and accept
+documents that go on after their root element.
+
+* Bytes are read as UTF-8 whatever the declared charset, invalid sequences becoming U+FFFD.
+* Elements are known by their case-sensitive local name, whatever their prefix.
+* Only contexts and the catalogue's facts are kept, in document order.
+* A document that is not well-formed is marked ``well_formed = false`` and has neither.
+
+``parse_instances`` is narrow: one output row per delivered row, no shuffle, and the XML is
+dropped as soon as it is parsed. ``documents`` then removes repeated deliveries with a single
+shuffle on ``doc_id`` of the parsed (much smaller) rows, combining copies map-side first; every
+per-document and per-(document, tag) step downstream reuses that partitioning.
 """
 
 from __future__ import annotations
 
-import re
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Callable, Collection, Iterator, Sequence
+from dataclasses import dataclass, field
+from xml.parsers import expat
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.catalogue import CATALOGUE_TAGS
 from ledgerlens.functions.text import strip_ws
 
-XML_OPTIONS = {
-    "ignoreNamespace": "true",
-    "ignoreSurroundingSpaces": "false",
-    "attributePrefix": "_",
-    "valueTag": "_VALUE",
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": "_corrupt_record",
-}
-
-FACT_TYPE = "array<struct<_contextRef:string,_VALUE:string>>"
-
-CONTEXT_TYPE = (
-    "array<struct<_id:string,entity:struct<segment:string>,"
-    "period:struct<startDate:string,endDate:string,instant:string>>>"
-)
-
 DOC_META = ["doc_id", "cik", "index_year", "index_quarter", "seq", "form_type"]
 
-
-def instance_schema(catalogue: Sequence[str]) -> str:
-    """from_xml schema: contexts plus one array field per catalogue tag."""
-    fields = [f"context {CONTEXT_TYPE}"]
-    fields += [f"`{tag}` {FACT_TYPE}" for tag in catalogue]
-    fields.append("_corrupt_record string")
-    return ", ".join(fields)
-
-
-def document_text(content: Column) -> Column:
-    """Document bytes as text, ignoring the declared charset."""
-    return F.make_valid_utf8(content.cast("string"))
-
-
-def spread_for_parsing(rows: DataFrame) -> DataFrame:
-    """Parsing is CPU-bound per document. When a scan yields fewer splits than there are
-    cores (a few large row groups), spread the rows round-robin first; a large corpus
-    already has many more splits than cores and is left as it is (no shuffle)."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.rdd.getNumPartitions() < cores:
-        return rows.repartition(cores)
-    return rows
-
-
-def _tag_sequence_pattern(catalogue: Sequence[str]) -> str:
-    names = "|".join(re.escape(t) for t in catalogue)
-    return r"<(?:[A-Za-z_][\w.\-]*:)?(" + names + r")(?=[\s/>])"
-
-
-def _tag_facts(x: Column, tag: str) -> Column:
-    arr = F.coalesce(x[tag], F.array().cast(FACT_TYPE))
-    return F.transform(
-        arr,
-        lambda f, i: F.struct(
-            F.lit(tag).alias("tag"),
-            i.alias("pos"),
-            strip_ws(f["_contextRef"]).alias("context_ref"),
-            f["_VALUE"].alias("value_text"),
-            F.size(arr).alias("n_tag"),
-        ),
+CONTEXT_FIELDS = "context_id:string,start_text:string,end_text:string,instant_text:string,has_segment:boolean"
+FACT_FIELDS = "tag:string,pos:int,context_ref:string,value_text:string,n_tag:int"
+
+# Where a context's dates stand, and the fields they go to.
+DATES = {"startDate": "start_text", "endDate": "end_text", "instant": "instant_text"}
+
+
+@dataclass
+class Instance:
+    """What one document holds. ``elements`` counts the root's children by local name."""
+
+    contexts: list[dict] = field(default_factory=list)
+    facts: list[dict] = field(default_factory=list)
+    elements: Counter = field(default_factory=Counter)
+
+
+def read_instance(content: bytes | None, tags: Collection[str]) -> Instance | None:
+    """The document's contexts and its facts of ``tags``, or None if it isn't well-formed."""
+    found, path = Instance(), []
+    text: list[str] | None = None  # of the element that is being read, if it counts
+    seen: Counter = Counter()
+
+    def start(name: str, attributes: dict[str, str]) -> None:
+        nonlocal text
+        path.append(name.rpartition(":")[2])
+        own = {k.rpartition(":")[2]: v for k, v in attributes.items()} if len(path) == 2 else {}
+        match path[1:]:
+            case ["context"]:
+                found.contexts.append(dict.fromkeys(DATES.values()) | {"context_id": own.get("id"), "has_segment": False})
+            case [tag] if tag in tags:
+                found.facts.append({"tag": tag, "pos": seen[tag], "context_ref": own.get("contextRef")})
+                seen[tag] += 1
+                text = []
+            case ["context", "entity", "segment"]:
+                found.contexts[-1]["has_segment"] = True
+            case ["context", "period", date] if date in DATES and found.contexts[-1][DATES[date]] is None:
+                text = []
+        if len(path) == 2:
+            found.elements[path[1]] += 1
+
+    def end(_: str) -> None:
+        nonlocal text
+        if text is not None and len(path) == 2:
+            found.facts[-1]["value_text"], text = "".join(text), None
+        elif text is not None and len(path) == 4 and path[1] == "context":
+            found.contexts[-1][DATES[path[3]]], text = "".join(text), None
+        path.pop()
+
+    def characters(data: str) -> None:
+        # Text of elements further inside isn't the fact's own.
+        if text is not None and len(path) == (4 if path[1] == "context" else 2):
+            text.append(data)
+
+    parser = expat.ParserCreate("UTF-8")
+    parser.StartElementHandler, parser.EndElementHandler, parser.CharacterDataHandler = start, end, characters
+    try:
+        parser.Parse((content or b"").decode("utf-8", "replace").encode(), True)
+    except expat.ExpatError:
+        return None
+    for fact in found.facts:
+        fact["n_tag"] = seen[fact["tag"]]
+    return found
+
+
+def _spread(rows: DataFrame, partitions: int | None) -> DataFrame:
+    return rows.repartition(partitions) if partitions else rows
+
+
+def _parsed(
+    tags: Collection[str], columns: Callable[[list[Instance | None]], list[pa.Array]], names: Sequence[str]
+) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Replaces the last column, the documents' bytes, with ``columns`` made of what they hold."""
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [read_instance(content.as_py(), tags) for content in batch.columns[-1]]
+            kept = [*batch.columns[:-1], *columns(found)]
+            yield pa.RecordBatch.from_arrays(kept, names=[*batch.schema.names[:-1], *names])
+
+    return parse
+
+
+_CONTEXTS = pa.list_(
+    pa.struct([("context_id", pa.string()), *((name, pa.string()) for name in DATES.values()), ("has_segment", pa.bool_())])
+)
+_FACTS = pa.list_(
+    pa.struct(
+        [("tag", pa.string()), ("pos", pa.int32()), ("context_ref", pa.string()), ("value_text", pa.string()), ("n_tag", pa.int32())]
     )
+)
 
 
-def _facts_in_catalogue_order(x: Column, catalogue: Sequence[str]) -> Column:
-    return F.concat(*[_tag_facts(x, tag) for tag in catalogue])
-
-
-def parse_instances(instance_docs: DataFrame, catalogue: Sequence[str] = CATALOGUE_TAGS) -> DataFrame:
+def parse_instances(
+    instance_docs: DataFrame, catalogue: Sequence[str] = CATALOGUE_TAGS, partitions: int | None = None
+) -> DataFrame:
     """Parse every delivered row (repeats included) into contexts and catalogue facts.
 
     Columns: doc meta, landed_at, well_formed, has_context, contexts (raw texts, document
     order) and facts (tag, pos, context_ref, value_text, n_tag) in document order. pos is
     the 0-based position among the document's facts of the same tag; n_tag is how many
     facts that tag has in the document.
-    """
-    text = spread_for_parsing(instance_docs).select(
-        *DOC_META, "landed_at", document_text(F.col("content")).alias("_text")
-    )
-    x = F.from_xml(F.col("_text"), instance_schema(catalogue), XML_OPTIONS)
-    seq = F.regexp_extract_all(F.col("_text"), F.lit(_tag_sequence_pattern(catalogue)), 1)
-    parsed = text.select(*DOC_META, "landed_at", x.alias("_x"), seq.alias("_seq"))
-
-    x = F.col("_x")
-    well_formed = x.isNotNull() & x["_corrupt_record"].isNull()
-    contexts = F.transform(
-        F.coalesce(x["context"], F.array().cast(CONTEXT_TYPE)),
-        lambda c: F.struct(
-            c["_id"].alias("context_id"),
-            c["period"]["startDate"].alias("start_text"),
-            c["period"]["endDate"].alias("end_text"),
-            c["period"]["instant"].alias("instant_text"),
-            c["entity"]["segment"].isNotNull().alias("has_segment"),
-        ),
-    )
-    staged = parsed.select(
-        *DOC_META,
-        "landed_at",
-        well_formed.alias("well_formed"),
-        F.when(well_formed, contexts).alias("contexts"),
-        F.when(well_formed, _facts_in_catalogue_order(x, catalogue)).alias("_facts"),
-        F.col("_seq"),
-    )
 
-    # Restore document order across tags: the j-th occurrence of a tag name in the text
-    # is the tag's j-th parsed fact. Sorting the names by (tag, position in the text) and
-    # the facts by (tag, pos) lines the two up element by element, in O(n log n) per
-    # document. If the text holds extra occurrences (in a comment, say), the tags no
-    # longer line up and the facts stay in catalogue order.
-    names = F.sort_array(F.transform(F.col("_seq"), lambda t, i: F.struct(t.alias("tag"), i.alias("i"))))
-    by_tag = F.sort_array(
-        F.transform(F.col("_facts"), lambda f: F.struct(f["tag"].alias("tag"), f["pos"].alias("pos"), f.alias("f")))
-    )
-    paired = F.zip_with(
-        by_tag,
-        names,
-        lambda a, b: F.struct(b["i"].alias("doc_pos"), (a["tag"] == b["tag"]).alias("same"), a["f"].alias("f")),
-    )
-    consistent = (F.size(F.col("_seq")) == F.size(F.col("_facts"))) & F.forall(paired, lambda e: e["same"])
-    ordered = F.when(
-        consistent,
-        F.transform(
-            F.sort_array(F.transform(paired, lambda e: F.struct(e["doc_pos"].alias("doc_pos"), e["f"].alias("f")))),
-            lambda e: e["f"],
-        ),
-    ).otherwise(F.col("_facts"))
-    has_context = F.coalesce(
-        F.exists(F.col("contexts"), lambda c: c["context_id"].isNotNull() & (c["context_id"] != "")), F.lit(False)
+    Parsing is bound by CPU. Where a table comes in fewer splits than there are cores,
+    ``partitions`` spreads its rows first; large tables need none.
+    """
+    columns = lambda found: [
+        pa.array([f is not None for f in found]),
+        pa.array([f and f.contexts for f in found], _CONTEXTS),
+        pa.array([f and f.facts for f in found], _FACTS),
+    ]
+    rows = _spread(instance_docs, partitions).select(*DOC_META, "landed_at", "content")
+    meta = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema if f.name != "content")
+    parsed = rows.mapInArrow(
+        _parsed(frozenset(catalogue), columns, ["well_formed", "contexts", "facts"]),
+        f"{meta}, well_formed boolean, contexts array<struct<{CONTEXT_FIELDS}>>, facts array<struct<{FACT_FIELDS}>>",
     )
-    return staged.select(
+    has_context = F.exists("contexts", lambda c: c["context_id"].isNotNull() & (c["context_id"] != ""))
+    trimmed = F.transform("facts", lambda f: f.withField("context_ref", strip_ws(f["context_ref"])))
+    return parsed.select(
         *DOC_META,
         "landed_at",
         "well_formed",
-        has_context.alias("has_context"),
+        F.coalesce(has_context, F.lit(False)).alias("has_context"),
         "contexts",
-        ordered.alias("facts"),
+        trimmed.alias("facts"),
     )
 
 
-def documents(instance_docs: DataFrame, catalogue: Sequence[str] = CATALOGUE_TAGS) -> DataFrame:
+def documents(
+    instance_docs: DataFrame, catalogue: Sequence[str] = CATALOGUE_TAGS, partitions: int | None = None
+) -> DataFrame:
     """One parsed row per distinct doc_id (repeated deliveries are exact copies).
 
     The only shuffle is by doc_id, and it carries parsed contexts and catalogue facts,
     never XML text. Copies are dropped map-side first (partial aggregation), so even a
     document delivered millions of times sends at most one row per task to its reducer;
     the result stays hash-partitioned by doc_id for the per-document steps after it."""
-    return parse_instances(instance_docs, catalogue).dropDuplicates(["doc_id"])
+    return parse_instances(instance_docs, catalogue, partitions).dropDuplicates(["doc_id"])
 
 
 # Names of top-level elements that are structure, not facts.
 STRUCTURAL_ELEMENTS = ("context", "unit", "schemaRef")
 
-CENSUS_OPTIONS = {
-    "ignoreNamespace": "true",
-    "attributePrefix": "@",
-    "valueTag": "#text",
-    "mode": "PERMISSIVE",
-}
 
-
-def element_counts(instance_docs: DataFrame) -> DataFrame:
-    """(doc_id, element, n) for every top-level element name of every well-formed delivered
-    row. The document is parsed to a VARIANT whose root object holds one key per child
-    name; a repeated name is an array. Attribute keys ('@...') and root text are skipped.
-    """
-    text = spread_for_parsing(instance_docs).select("doc_id", document_text(F.col("content")).alias("_text"))
-    # The VARIANT reader fails on a malformed document instead of returning NULL, so only
-    # documents that pass the permissive reader are given to it.
-    check = F.from_xml(F.col("_text"), "_corrupt_record string", XML_OPTIONS)
-    well_formed = text.filter(check.isNotNull() & check["_corrupt_record"].isNull())
-    v = well_formed.select("doc_id", F.from_xml(F.col("_text"), "variant", CENSUS_OPTIONS).alias("_v"))
-    members = v.select("doc_id", F.explode(F.col("_v").cast("map<string,variant>")).alias("element", "_val"))
-    n = F.coalesce(F.array_size(F.try_variant_get(F.col("_val"), "$", "array<variant>")), F.lit(1))
-    return members.filter(~F.col("element").startswith("@") & (F.col("element") != "#text")).select(
-        "doc_id", "element", n.cast("bigint").alias("n")
-    )
+def element_counts(instance_docs: DataFrame, partitions: int | None = None) -> DataFrame:
+    """(doc_id, element, n) for every top-level element name of every well-formed delivered row."""
+    counts = lambda found: [
+        pa.array([list(f.elements.items()) if f else None for f in found], pa.map_(pa.string(), pa.int64()))
+    ]
+    parsed = _spread(instance_docs, partitions).select("doc_id", "content")
+    parsed = parsed.mapInArrow(_parsed(frozenset(), counts, ["elements"]), "doc_id bigint, elements map<string,bigint>")
+    return parsed.select("doc_id", F.explode("elements").alias("element", "n"))
