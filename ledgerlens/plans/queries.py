@@ -10,7 +10,8 @@ fresh folder under the session's checkpoint directory and return what they wrote
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlens.operators import census, facts, filings, history, merge, metrics, notes, periods, progress, screens
 from ledgerlens.plans import ingest, reports
@@ -35,15 +36,29 @@ NOTES_CIK_FILTER = "9000001"
 PENDING_FILES = 20
 
 
-def _docs(spark: SparkSession, folder: str) -> DataFrame:
-    return xbrl.documents(Tables(spark, folder).instance_docs)
+# Session setting: how many partitions to spread the documents over before parsing. Only a
+# table with fewer splits than the cluster has cores needs it.
+PARSE_PARTITIONS = "spark.ledgerlens.parsePartitions"
 
 
-def _parsed_once(spark: SparkSession, folder: str) -> DataFrame:
+def _docs(spark: SparkSession, folder: str, only: Column | None = None) -> DataFrame:
+    """Parsed documents. ``only`` picks deliveries by their columns before any XML is read."""
+    rows = Tables(spark, folder).instance_docs
+    partitions = int(spark.conf.get(PARSE_PARTITIONS, "0")) or None
+    return xbrl.documents(rows if only is None else rows.where(only), partitions=partitions)
+
+
+def _parsed_once(spark: SparkSession, folder: str, only: Column | None = None) -> DataFrame:
     """Parsed documents written once to the checkpoint folder, for queries that read them
     in several branches (each branch prunes columns differently, so Spark could not reuse
     one parse between them)."""
-    return checkpointed(_docs(spark, folder))
+    return checkpointed(_docs(spark, folder, only))
+
+
+def _until(year: int, quarter: int) -> Column:
+    """Deliveries that a report of this quarter can depend on: cash flows build on earlier
+    quarters, nothing on later ones."""
+    return F.struct("index_year", "index_quarter") <= F.struct(F.lit(year), F.lit(quarter))
 
 
 def _entries(spark: SparkSession, folder: str) -> DataFrame:
@@ -214,9 +229,9 @@ def quarterize_repeat(spark: SparkSession, folder: str) -> DataFrame:
     return _quarterize(spark, folder, "repeat")
 
 
-def _tables(spark: SparkSession, folder: str) -> reports.ReportTables:
+def _tables(spark: SparkSession, folder: str, only: Column | None = None) -> reports.ReportTables:
     t = Tables(spark, folder)
-    return reports.report_tables(_parsed_once(spark, folder), t.stored_fields, t.stored_reports, share=checkpointed)
+    return reports.report_tables(_parsed_once(spark, folder, only), t.stored_fields, t.stored_reports, share=checkpointed)
 
 
 def map_metrics(spark: SparkSession, folder: str) -> DataFrame:
@@ -275,15 +290,25 @@ def build_reports(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def lookup_report(spark: SparkSession, folder: str) -> DataFrame:
-    return screens.lookup_report(_tables(spark, folder).reports, LOOKUP_CIK, LOOKUP_REPORT_YEAR, LOOKUP_REPORT_QUARTER)
+    # A report depends on its own company alone.
+    only = (F.col("cik") == LOOKUP_CIK) & _until(LOOKUP_REPORT_YEAR, LOOKUP_REPORT_QUARTER)
+    return screens.lookup_report(_tables(spark, folder, only).reports, LOOKUP_CIK, LOOKUP_REPORT_YEAR, LOOKUP_REPORT_QUARTER)
 
 
 def quarter_over_quarter(spark: SparkSession, folder: str) -> DataFrame:
-    return screens.quarter_over_quarter(_tables(spark, folder).reports)
+    return screens.quarter_over_quarter(checkpointed(_tables(spark, folder).reports))
+
+
+def year_over_year(spark: SparkSession, folder: str) -> DataFrame:
+    return screens.year_over_year(checkpointed(_tables(spark, folder).reports))
+
+
+def peer_percentile(spark: SparkSession, folder: str) -> DataFrame:
+    return screens.peer_percentile(_tables(spark, folder).reports)
 
 
 def ratio_history(spark: SparkSession, folder: str) -> DataFrame:
-    return history.ratio_history(_tables(spark, folder).reports, LOOKUP_CIK)
+    return history.ratio_history(_tables(spark, folder, F.col("cik") == LOOKUP_CIK).reports, LOOKUP_CIK)
 
 
 def restatement_changes(spark: SparkSession, folder: str) -> DataFrame:
@@ -297,7 +322,8 @@ def restatement_changes(spark: SparkSession, folder: str) -> DataFrame:
 def _screen(spark: SparkSession, folder: str, ratio, bounds) -> DataFrame:
     t = Tables(spark, folder)
     lo, hi = bounds
-    return screens.screen_ratio(_tables(spark, folder).reports, t.companies, ratio, SCREEN_YEAR, SCREEN_QUARTER, lo, hi)
+    tables = _tables(spark, folder, _until(SCREEN_YEAR, SCREEN_QUARTER))
+    return screens.screen_ratio(tables.reports, t.companies, ratio, SCREEN_YEAR, SCREEN_QUARTER, lo, hi)
 
 
 def screen_ratio(spark: SparkSession, folder: str) -> DataFrame:
@@ -324,7 +350,7 @@ def screen_net_margin_all_quarters(spark: SparkSession, folder: str) -> DataFram
 
 def export_json(spark: SparkSession, folder: str) -> DataFrame:
     out = new_work_dir(spark, "export_json")
-    exported = screens.export_json(screen_net_margin(spark, folder))
+    exported = checkpointed(screens.export_json(screen_net_margin(spark, folder)))
     exported.orderBy("rank").select("json").write.text(out)
     return exported
 

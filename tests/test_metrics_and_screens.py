@@ -66,3 +66,39 @@ def test_export_json_objects(spark):
 
     row = screens.export_json(screen).first()
     assert json.loads(row["json"]) == {"cik": 7, "name": 'Müller "A"', "ratio": 0.25}
+
+
+def test_a_ratio_expression_leaves_out_rows_that_divide_by_zero(spark):
+    rows = [(1, 2014, 1, 20, 0, 1, 1), (2, 2014, 1, 20, 100, 1, 1), (3, 2014, 1, 2**62, 2**62, 2**62, 2**62)]
+    reports = spark.createDataFrame(rows, REPORTS)
+    companies = spark.createDataFrame([(c, f"C{c}") for c in (1, 2, 3)], "cik bigint, name string")
+    screen = lambda ratio: screens.screen_ratio(reports, companies, ratio, 2014, 1, 0.0, 2.0).collect()
+    assert [(r["cik"], r["ratio"]) for r in screen("net_income / revenue")] == [(3, 1.0), (2, 0.2)]
+    # A sum beyond 64 bits is no error in double precision.
+    assert [r["cik"] for r in screen("revenue / (total_assets + total_liabilities)")] == [3]
+
+
+def test_peer_percentile_counts_lower_ratios_of_the_same_quarter(spark):
+    names = "cik bigint, year int, quarter int, net_income bigint, revenue bigint, total_assets bigint, " \
+        "total_liabilities bigint, current_assets bigint"
+    rows = [(1, 2014, 1, 1, 10, 1, 1, 1), (2, 2014, 1, 2, 10, 1, 1, 1), (3, 2014, 1, 2, 10, 1, 1, 1),
+            (4, 2014, 1, 5, 0, 1, 1, 1), (5, 2014, 2, 9, 10, 1, 1, 1)]
+    got = {r["cik"]: r for r in screens.peer_percentile(spark.createDataFrame(rows, names)).collect()}
+    assert [got[c]["net_margin_percentile"] for c in (1, 2, 3, 4, 5)] == [0.0, 50.0, 50.0, None, 0.0]
+    assert got[4]["net_margin"] is None and got[1]["asset_ratio_percentile"] == 0.0
+
+
+def test_quarter_and_year_comparisons_take_exact_periods(spark):
+    rows = [(1, 2013, 1, 5, 100), (1, 2014, 1, -7, 90), (1, 2014, 2, 1, 95), (2, 2014, 1, 3, 3)]
+    reports = spark.createDataFrame(rows, "cik bigint, year int, quarter int, net_income bigint, revenue bigint")
+    year = {(r["cik"], r["year"], r["quarter"]): r for r in screens.year_over_year(reports, ["net_income"]).collect()}
+    assert (year[1, 2014, 1]["prev_net_income"], year[1, 2014, 1]["net_income_change"]) == (5, -12)
+    assert year[1, 2014, 2]["prev_net_income"] is None and len(year) == 4
+    quarter = {(r["cik"], r["year"], r["quarter"]): r["revenue_change"] for r in screens.quarter_over_quarter(reports).collect()}
+    assert quarter == {(1, 2013, 1): None, (1, 2014, 1): None, (1, 2014, 2): 5, (2, 2014, 1): None}
+
+
+def test_lookup_report_finds_one_row(spark):
+    reports = spark.createDataFrame([(1, 2014, 1, 5), (1, 2014, 2, 6), (2, 2014, 1, 7)], "cik bigint, year int, quarter int, revenue bigint")
+    assert [r["revenue"] for r in screens.lookup_report(reports, 1, 2014, 2).collect()] == [6]
+    assert screens.lookup_report(reports, 3, 2014, 2).count() == 0
