@@ -5,16 +5,20 @@ a group is whatever links connect. The join treats sets by size:
 
 * Small sets are joined on fixed-size subsets. Sizes n and m need an overlap of 3(n + m)/7, so
   two sets link exactly if they share a subset of that many shingles. No text is compared.
-* Large sets go into inverted lists, but only with a part of their shingles: the first ones in
-  hash order, enough for a linked pair to share a fifth of a set in them. The lists tell how
-  common each shingle is. In order of rarity, a linked pair then shares one of the first few.
-  A document whose other shingles are all its own drops out here, whatever passages it quotes.
+* Large sets go into inverted lists, at first only with a part of their shingles: the first ones
+  in hash order, enough for a linked pair to share a fifth of a set in them. A set that shares
+  fewer with all others together drops out, whatever passages it quotes. The rest are listed
+  whole. In order of rarity, a linked pair shares one of the first few shingles. How far two such
+  sets differ at least follows from the shingles that nobody else has (a set's own) and from
+  parities: where one set has an odd number of shingles in a bucket of the hash range and the
+  other an even one, they differ.
 
 The size between the two is the one with the lowest cost for the sizes found.
 
-Documents with the same set count as one. Groups of copies are tied to one of them first; pairs
-that are still in different groups are then compared one by one, so no link is lost and no
-group is expanded into all of its pairs. Shingles and sets are known by 64-bit hashes.
+Documents with the same set count as one. Groups of copies are tied first to the one with the
+fewest shingles of its own, which is closest to the others; pairs that are still in different
+groups and can be similar are then compared one by one, so no link is lost and no group is
+expanded into all of its pairs. Shingles and sets are known by 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -41,6 +45,7 @@ LARGEST_SMALL_SET = 12
 # paired, and its texts may be compared.
 LIST_COST = 10
 PIECE_BYTES = 1 << 20
+PARITY_LONGS = 8  # of 64 buckets each
 FILTER_BITS = 1 << 26
 
 
@@ -206,13 +211,47 @@ def _only(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return docs.where(F.pandas_udf(passes, "boolean")(F.bitmap_bucket_number(place), F.bitmap_bit_position(place)))
 
 
-def _similar_pairs(pairs: DataFrame, docs: DataFrame, profiles: DataFrame, key: str, text: str) -> DataFrame:
-    """The ``pairs`` (a, b) of sets that link, by the whole texts of one document of each."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
-    owners = profiles.join(wanted, "set").groupBy("set").agg(F.min("id").alias("id"))
-    owners = checkpointed(owners).toDF("set", "id")
+def _texts(sets: DataFrame, docs: DataFrame, owners: DataFrame, key: str, text: str) -> DataFrame:
+    """(set, text) of one document for each of the ``sets``, by ``owners`` (set, id)."""
+    wanted = checkpointed(owners.join(sets, "set")).toDF("set", "id")
     rows = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
-    texts = _only(rows, owners).join(owners, "id").select("set", "text")
+    return _only(rows, wanted).join(wanted, "id").select("set", "text")
+
+
+def _parities() -> Column:
+    """Whether a set has an odd number of shingles in each bucket, a bit a bucket."""
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("shingle").bitwiseAND(63).cast("int"))
+    part = F.shiftright("shingle", 6).bitwiseAND(PARITY_LONGS - 1)
+    whole_set = Window.partitionBy("set")
+    return F.array(*[F.coalesce(F.bit_xor(F.when(part == i, bit)).over(whole_set), F.lit(0)) for i in range(PARITY_LONGS)])
+
+
+def _can_link(a: str, b: str) -> Column:
+    """Whether two sets (n, own and odd after the prefixes ``a`` and ``b``) may be similar enough."""
+    n, m = F.col(f"{a}n"), F.col(f"{b}n")
+    parities = [F.bit_count(F.get(f"{a}odd", F.lit(i)).bitwiseXOR(F.get(f"{b}odd", F.lit(i)))) for i in range(PARITY_LONGS)]
+    differ = sum(parities, F.col(f"{a}own") + F.col(f"{b}own"))
+    return (4 * F.least(n, m) >= 3 * F.greatest(n, m)) & (differ <= n + m - 2 * F.ceil(3 * (n + m) / 7))
+
+
+def _whole_lists(texts: DataFrame) -> DataFrame:
+    """(shingle, set, n) of all shingles of ``texts`` (set, text)."""
+
+    def lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for own, value in rows_of([batch]):
+                found = shingles(value)
+                # Rows that share an id may hold other texts.
+                if _set_hash(found) == own:
+                    columns = [found.view("int64"), np.full(len(found), own), np.full(len(found), len(found), "int32")]
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["shingle", "set", "n"])
+
+    return texts.mapInArrow(lists, "shingle long, set long, n int")
+
+
+def _similar_pairs(pairs: DataFrame, docs: DataFrame, owners: DataFrame, key: str, text: str) -> DataFrame:
+    """The ``pairs`` (a, b) of sets that link, by the whole texts of one document of each."""
+    texts = _texts(pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct(), docs, owners, key, text)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cached = lru_cache(maxsize=64)(shingles)
@@ -265,35 +304,34 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     same_list, same_set = Window.partitionBy("shingle"), Window.partitionBy("set")
 
     listed = _listed(docs, key, text, ceil(0.75 * (limit + 1)))
-    shared = (
-        listed.withColumn("common", F.count("*").over(same_list))
-        .where("common > 1")
-        .withColumn("other", F.min("set").over(same_list) != F.max("set").over(same_list))
-        .where("other")
-        .select("set", "n", "common", "shingle")
-        .repartition("set")
-        .distinct()
-    )
+    shared = listed.withColumn("other", F.min("set").over(same_list) != F.max("set").over(same_list)).where("other")
+    alive = shared.groupBy("set", "n").agg(F.countDistinct("shingle").alias("shared"))
+    alive = alive.where(F.col("shared") >= _spare(F.ceil(F.col("n") * 0.75))).select("set")
+    owners = checkpointed(profiles.join(alive, "set").groupBy("set").agg(F.min("id").alias("id"))).toDF("set", "id")
+
+    whole = _whole_lists(_texts(owners.select("set"), docs, owners, key, text)).repartition("shingle").distinct()
+    whole = whole.withColumn("common", F.count("*").over(same_list)).where("common > 1")
     # Shingles that only this set has come first in the order of rarity and lead nowhere.
-    own = F.floor(F.col("n") / 4) + _spare(F.col("n")) - F.count("*").over(same_set)
-    rarity = F.row_number().over(same_set.orderBy("common", "shingle"))
-    first = F.floor(F.col("n") / 4) + _spare(F.col("n")) - _spare(F.ceil(F.col("n") * 0.75)) + 1
-    rare = checkpointed(
-        shared.withColumn("place", own + rarity).where(F.col("place") <= first).select("set", "n", "shingle")
-    ).toDF("set", "n", "shingle")
-
-    fits = lambda a, b: 4 * F.least(a, b) >= 3 * F.greatest(a, b)
-    hub = F.min(F.struct("set", "n")).over(same_list)
+    place = F.col("own") + F.row_number().over(same_set.orderBy("common", "shingle"))
+    rare = (
+        whole.withColumn("own", F.col("n") - F.count("*").over(same_set))
+        .withColumn("place", place)
+        .withColumn("odd", _parities())
+        .where(F.col("place") <= F.col("n") - F.ceil(F.col("n") * 0.75) + 1)
+    )
+    columns = ["set", "n", "own", "odd", "shingle"]
+    rare = checkpointed(rare.select(*columns)).toDF(*columns)
+
     to_hub = (
-        rare.withColumn("hub", hub)
-        .where((F.col("hub.set") != F.col("set")) & fits(F.col("n"), F.col("hub.n")))
+        rare.withColumn("hub", F.min(F.struct("own", "set", "n", "odd")).over(same_list))
+        .where((F.col("hub.set") != F.col("set")) & _can_link("", "hub."))
         .groupBy("set", "hub.set")
         .count()
         .toDF("a", "b", "shared")
         .groupBy("a")
         .agg(F.max_by("b", F.struct("shared", "b")).alias("b"))
     )
-    links = _similar_pairs(checkpointed(to_hub).toDF("a", "b"), docs, profiles, key, text)
+    links = _similar_pairs(checkpointed(to_hub).toDF("a", "b"), docs, owners, key, text)
     if limit:
         links = links.unionAll(_small_links(docs, key, text, limit))
     links = checkpointed(links).toDF("a", "b")
@@ -306,16 +344,15 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
         .where("mixed")
         .drop("mixed")
     )
-    grouped = checkpointed(grouped).toDF("set", "size", "shingle", "root")
+    grouped = checkpointed(grouped.select(*columns, "root")).toDF(*columns, "root")
     a, b = grouped.alias("a"), grouped.alias("b")
     apart = (
         a.join(b, F.col("a.shingle") == F.col("b.shingle"))
-        .where((F.col("a.set") < F.col("b.set")) & (F.col("a.root") != F.col("b.root")))
-        .where(fits(F.col("a.size"), F.col("b.size")))
+        .where((F.col("a.set") < F.col("b.set")) & (F.col("a.root") != F.col("b.root")) & _can_link("a.", "b."))
         .select(F.col("a.set").alias("a"), F.col("b.set").alias("b"))
         .distinct()
     )
-    late = _similar_pairs(checkpointed(apart).toDF("a", "b"), docs, profiles, key, text)
+    late = _similar_pairs(checkpointed(apart).toDF("a", "b"), docs, owners, key, text)
     roots = connected(links.unionAll(late)).toDF("set", "root")
 
     members = profiles.join(roots, "set", "left").withColumn("root", F.coalesce("root", "set"))
