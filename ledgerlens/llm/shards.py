@@ -48,7 +48,7 @@ def top_matches(
     width = F.size("vector").alias("width")
     spread = F.pmod(F.xxhash64("id", "vector"), F.lit(shards)).cast("int")
     stored = rows.select(width, spread.alias("shard"), F.lit(False).alias("asks"), "id", "vector")
-    asked = rows.where("asks").select(width, F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"), "asks", "id", "vector")
+    asked = rows.where("asks").dropDuplicates(["id", "vector"]).select(width, F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"), "asks", "id", "vector")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.from_numpy_dtype("int64" if score == "long" else "float64"))])
