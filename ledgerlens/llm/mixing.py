@@ -82,8 +82,9 @@ def plan_mix(
     text: str = "text",
     source: str = "source",
     key: str = "doc_id",
+    keep: Sequence[str] | None = None,
 ) -> DataFrame:
-    """One row per document: doc (the whole input row), size in words, source_size, target,
+    """One row per document: doc (the input row, or its ``keep`` columns alone), size in words, source_size, target,
     taken (words the mix takes from it, repeats counted) and positions (one per copy taken,
     from 0 to 1).
 
@@ -92,7 +93,7 @@ def plan_mix(
     its own; an empty table stays empty; repeated rows count as documents of their own. Reruns
     give the same plan."""
     sized = docs.select(
-        F.struct("*").alias("doc"),
+        F.struct(*(keep or ["*"])).alias("doc"),
         # A join key that is never null: null is a source like any other.
         F.coalesce(F.concat(F.lit("="), F.col(source).cast("string")), F.lit("")).alias("_group"),
         F.col(source).cast("string").alias("source"),

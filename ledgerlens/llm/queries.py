@@ -47,7 +47,8 @@ def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
     """How much the training mix takes of every document and where in training it comes,
     sorted by that position."""
     documents = _table(spark, folder, "documents").select("doc_id", "text", "source")
-    plan = mixing.plan_mix(documents, CURRICULUM)
+    # Texts are measured where they are read and not shuffled.
+    plan = mixing.plan_mix(documents, CURRICULUM, keep=["doc_id"])
     return (
         plan.select("doc.doc_id", "size", "source_size", "target", "taken", "positions")
         .withColumn("position", F.get("positions", F.lit(0)))
