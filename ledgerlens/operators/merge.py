@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.catalogue import METRICS
 from ledgerlens.functions.keys import is_periodic
+from ledgerlens.functions.text import is_integer_text, parse_long
 from ledgerlens.operators.filings import archive_path_of
 from ledgerlens.sources.index import INDEX_KEY
 
@@ -34,10 +35,29 @@ def upsert_companies(companies: DataFrame, entries: DataFrame) -> DataFrame:
     return current.unionByName(changes).groupBy("cik").agg(F.max_by("name", "o").alias("name"))
 
 
+def edit_companies(companies: DataFrame, edits: DataFrame) -> DataFrame:
+    """Companies typed in by users (cik_text, name, submitted_at, edit_id) on top of the
+    company table: per CIK the last accepted edit gives the name, exactly as typed; new
+    companies are added."""
+    typed = edits.select(
+        parse_long(F.col("cik_text")).alias("cik"), "name", F.struct(F.lit(1).alias("src"), "submitted_at", "edit_id").alias("o")
+    ).where(F.col("cik").isNotNull())
+    never, none = F.lit(None).cast("timestamp"), F.lit(None).cast("bigint")
+    current = companies.select(
+        "cik", "name", F.struct(F.lit(0).alias("src"), never.alias("submitted_at"), none.alias("edit_id")).alias("o")
+    )
+    return current.unionByName(typed).groupBy("cik").agg(F.max_by("name", "o").alias("name"))
+
+
+def edit_rejects(edits: DataFrame) -> DataFrame:
+    """Typed companies that are refused because their number isn't a 64-bit integer."""
+    return edits.where(~is_integer_text(F.col("cik_text"))).select("edit_id", "cik_text", F.lit("bad_cik").alias("reason"))
+
+
 def register_files(new: DataFrame, extracted: DataFrame) -> DataFrame:
     """Pending-file rows for new filings whose archive was extracted: per filing id the
     entry with the smallest (index_year, index_quarter, line_no) among those with an
-    instance wins. Only archive metadata is joined and grouped here; ``archive_id`` names
+    instance wins, and of several archives at its path the one with the smallest id. Only archive metadata is joined and grouped here; ``archive_id`` names
     the archive whose instance bytes belong to the row."""
     ok = extracted.filter(F.col("error").isNull()).select("archive_id", "archive_path", "member_name")
     joined = new.withColumn("archive_path", archive_path_of(F.col("filename"))).join(ok, "archive_path")
@@ -52,7 +72,7 @@ def register_files(new: DataFrame, extracted: DataFrame) -> DataFrame:
     )
     return (
         joined.groupBy("filing_id")
-        .agg(F.min_by(row, F.struct(*INDEX_KEY)).alias("r"))
+        .agg(F.min_by(row, F.struct(*INDEX_KEY, "archive_id")).alias("r"))
         .select("filing_id", "r.*")
         .withColumn("parsed", F.lit(False))
         .withColumn("parse_error", F.lit(False))

@@ -123,13 +123,37 @@ def test_ingest_rerun_adds_nothing(spark, tmp_dir):
     added = ingest.ingest_quarters(spark, lines, archives, companies, stored, store).collect()
     assert [(r["filing_id"], r["member_name"], bytes(r["content"])) for r in added] == [
         ("CIK_21/Y2014Q1FT10-Q", "nc-20131231.xml", b"<x/>")]
+    names = {"companies", "documents", "pending_files", "rejects/index", "rejects/archives"}
+    read = lambda: {n: sorted(map(str, spark.read.parquet(f"{store}/{n}").drop("run").collect())) for n in names}
+    first = read()
     again = ingest.ingest_quarters(spark, lines, archives, companies, stored, store).collect()
     assert again == []
+    assert read() == first
+    current = {r["cik"]: r["name"] for r in ingest.store_companies(spark, store, companies).collect()}
+    assert current == {21: "New Co", 22: "Other Co"}
     assert spark.read.parquet(f"{store}/documents").count() == 1
     assert spark.read.parquet(f"{store}/pending_files").count() == 1
     assert {r["error"] for r in spark.read.parquet(f"{store}/rejects/archives").collect()} == {"corrupt"}
 
 
+def test_ingest_completes_a_run_that_stopped_after_its_documents(spark, tmp_dir):
+    lines = spark.createDataFrame(
+        [(2014, 1, 1, "-------"), (2014, 1, 2, "21|New Co|10-Q|2014-02-01|edgar/data/21/0000000021-14-000001.txt")],
+        "index_year int, index_quarter int, line_no bigint, line string",
+    )
+    archives = spark.createDataFrame([], "archive_id bigint, archive_path string, content binary")
+    companies = spark.createDataFrame([], "cik bigint, name string")
+    store = f"{tmp_dir}/store"
+    left = spark.createDataFrame(
+        [("CIK_21/Y2014Q1FT10-Q", 21, 2014, 1, 2, "10-Q", "nc-20131231.xml", bytearray(b"<x/>"))],
+        ingest.STORE_DOCUMENT_SCHEMA,
+    )
+    left.write.parquet(f"{store}/documents/run=0")
+    assert ingest.ingest_quarters(spark, lines, archives, companies, spark.createDataFrame([], SCHEMA), store).count() == 0
+    pending = spark.read.parquet(f"{store}/pending_files").collect()
+    assert [(r["filing_id"], r["parsed"]) for r in pending] == [("CIK_21/Y2014Q1FT10-Q", False)]
+
+
 def test_report_job_rerun_on_its_own_output_changes_nothing(spark, tmp_dir):
     docs = corpus(spark)
     stored = spark.createDataFrame([(11, 2013, 4, CASH, 5, 1)], STORED_FIELDS)
