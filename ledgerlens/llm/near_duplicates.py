@@ -128,12 +128,20 @@ def _spare(n: Column) -> Column:
 
 
 def _profiles(docs: DataFrame, key: str, text: str) -> DataFrame:
+    """(id, n, set, small) of every row; small holds the shingles of a set that may be joined on
+    subsets."""
+
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema([("id", pa.int64()), ("n", pa.int64()), ("set", pa.int64())])
-        rows = ((i, found) for i, value in rows_of(batches) for found in [shingles(value)])
-        yield from batches_of(((i, len(s), _set_hash(s) if len(s) and i is not None else None) for i, s in rows), schema)
+        def rows() -> Iterator[tuple]:
+            for i, value in rows_of(batches):
+                found = shingles(value)
+                n = len(found)
+                known = n > 0 and i is not None
+                yield i, n, _set_hash(found) if known else None, found.tobytes() if known and n <= LARGEST_SMALL_SET else None
+
+        yield from batches_of(rows(), pa.schema([("id", pa.int64()), ("n", pa.int64()), ("set", pa.int64()), ("small", pa.binary())]))
 
-    return docs.select(F.col(key).cast("long"), text).mapInArrow(profile, "id long, n long, set long")
+    return docs.select(F.col(key).cast("long"), text).mapInArrow(profile, "id long, n long, set long, small binary")
 
 
 def _set_hash(found: np.ndarray) -> int:
@@ -162,26 +170,24 @@ def _listed(docs: DataFrame, key: str, text: str, least: int) -> DataFrame:
     return docs.where(F.col(key).isNotNull()).select(text).mapInArrow(lists, "shingle long, set long, n int")
 
 
-def _small_links(docs: DataFrame, key: str, text: str, limit: int) -> DataFrame:
+def _small_links(profiles: DataFrame, limit: int) -> DataFrame:
     """Links between sets of up to ``limit`` shingles, from shared subsets."""
 
     def subsets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows() -> Iterator[tuple]:
-            for (value,) in rows_of(batches):
-                found = shingles(value)
+            for own, small in rows_of(batches):
+                found = np.frombuffer(small, "uint64").tolist()
                 n = len(found)
-                for m in partner_sizes(n) if 0 < n <= limit else ():
-                    for subset in combinations(found.tolist(), needed_overlap(n, m)):
+                for m in partner_sizes(n):
+                    for subset in combinations(found, needed_overlap(n, m)):
                         sizes = (min(n, m), max(n, m))
                         digest = xxhash.xxh3_64_intdigest(np.array([*sizes, *subset], "uint64").tobytes())
-                        yield digest - (1 << 63), n > m, _set_hash(found)
+                        yield digest - (1 << 63), n > m, own
 
         yield from batches_of(rows(), pa.schema([("subset", pa.int64()), ("larger", pa.bool_()), ("set", pa.int64())]))
 
-    # A short text has few words, so longer ones needn't be cut into shingles here.
-    words = F.size(F.split(F.trim(F.substring(text, 1, 1 << 30)), r"[\x20\x09-\x0D]+", 16 * limit + WORDS))
-    shared = docs.where(F.col(key).isNotNull() & (words < 16 * limit + WORDS)).select(text)
-    shared = shared.mapInArrow(subsets, "subset long, larger boolean, set long")
+    small = profiles.where(F.col("small").isNotNull() & (F.col("n") <= limit)).select("set", "small")
+    shared = small.mapInArrow(subsets, "subset long, larger boolean, set long")
     # Any of the smaller sets links with all others on the list.
     first = F.min(F.struct("larger", "set")).over(Window.partitionBy("subset"))
     return (
@@ -333,7 +339,7 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     )
     links = _similar_pairs(checkpointed(to_hub).toDF("a", "b"), docs, owners, key, text)
     if limit:
-        links = links.unionAll(_small_links(docs, key, text, limit))
+        links = links.unionAll(_small_links(profiles, limit))
     links = checkpointed(links).toDF("a", "b")
 
     # What is left: pairs that share a rare shingle and aren't in one group yet.
