@@ -21,11 +21,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near duplicates: the one with the smallest id. Rows that
-    repeat a document are dropped too; rows without an id stay."""
-    groups = near_duplicates.near_duplicate_groups(docs)
-    others = groups.where(F.col("component_id") < F.col("doc_id")).select("doc_id").distinct()
-    kept = docs.join(others.toDF("doc_id"), "doc_id", "left_anti").select(*docs.columns)
-    return kept.withColumn("_text", F.xxhash64("text")).dropDuplicates(["doc_id", "_text"]).drop("_text")
+    repeat a document are dropped too; rows without an id stay, and so do other texts under the
+    id of a dropped one."""
+    later = near_duplicates.later_near_duplicates(docs).toDF("doc_id", "_text")
+    kept = docs.withColumn("_text", F.xxhash64("text")).join(later, ["doc_id", "_text"], "left_anti")
+    return kept.dropDuplicates(["doc_id", "_text"]).select(*docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -128,20 +128,23 @@ def _spare(n: Column) -> Column:
 
 
 def _profiles(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """(id, n, set, small) of every row; small holds the shingles of a set that may be joined on
-    subsets."""
+    """(id, text_hash, n, set, small) of every row; small holds the shingles of a set that may be
+    joined on subsets."""
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows() -> Iterator[tuple]:
-            for i, value in rows_of(batches):
+            for i, value, text_hash in rows_of(batches):
                 found = shingles(value)
                 n = len(found)
                 known = n > 0 and i is not None
-                yield i, n, _set_hash(found) if known else None, found.tobytes() if known and n <= LARGEST_SMALL_SET else None
+                small = found.tobytes() if known and n <= LARGEST_SMALL_SET else None
+                yield i, text_hash, n, _set_hash(found) if known else None, small
 
-        yield from batches_of(rows(), pa.schema([("id", pa.int64()), ("n", pa.int64()), ("set", pa.int64()), ("small", pa.binary())]))
+        numbers = [(name, pa.int64()) for name in ("id", "text_hash", "n", "set")]
+        yield from batches_of(rows(), pa.schema([*numbers, ("small", pa.binary())]))
 
-    return docs.select(F.col(key).cast("long"), text).mapInArrow(profile, "id long, n long, set long, small binary")
+    rows = docs.select(F.col(key).cast("long"), text, F.xxhash64(text).alias("text_hash"))
+    return rows.mapInArrow(profile, "id long, text_hash long, n long, set long, small binary")
 
 
 def _set_hash(found: np.ndarray) -> int:
@@ -298,12 +301,9 @@ def connected(links: DataFrame) -> DataFrame:
     return edges.toDF("node", "root")
 
 
-def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Per row of ``docs``: ``key``, n_shingles and component_id, the smallest id that links
-    reach from it, itself included.
-
-    Null and blank texts have no shingles and link with nothing, nor do rows with a null id,
-    whose component is null. Repeated rows each give a row. Other columns are ignored."""
+def _members(docs: DataFrame, key: str, text: str) -> DataFrame:
+    """(id, text_hash, n, root) of every row; rows of one group have the same root, and rows that
+    link with nothing because they have no shingles or no id have none."""
     profiles = checkpointed(_profiles(docs, key, text))
     sizes = profiles.where(F.col("n").between(1, 2 * LARGEST_SMALL_SET)).groupBy("n").count()
     limit = boundary({r["n"]: r["count"] for r in sizes.collect()})
@@ -362,7 +362,29 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     roots = connected(links.unionAll(late)).toDF("set", "root")
 
     members = profiles.join(roots, "set", "left").withColumn("root", F.coalesce("root", "set"))
+    return members.select("id", "text_hash", "n", "root")
+
+
+def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """Per row of ``docs``: ``key``, n_shingles and component_id, the smallest id that links
+    reach from it, itself included.
+
+    Null and blank texts have no shingles and link with nothing, nor do rows with a null id,
+    whose component is null. Repeated rows each give a row. Other columns are ignored."""
+    members = _members(docs, key, text)
     smallest = members.where("root is not null").groupBy("root").agg(F.min("id").alias("component_id"))
     return members.join(smallest.toDF("root", "component_id"), "root", "left").select(
         F.col("id").alias(key), F.col("n").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id")
     )
+
+
+def later_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """(``key``, text_hash) of all texts but the first of each group, by id and then by hash.
+
+    An id alone doesn't name a text: rows that share one may hold other texts, in other groups.
+    text_hash is Spark's xxhash64 of the text."""
+    members = _members(docs, key, text)
+    place = F.struct("id", "text_hash")
+    first = members.where("root is not null").groupBy("root").agg(F.min(place).alias("first"))
+    later = members.join(first.toDF("root", "first"), "root").where(place > F.col("first"))
+    return later.select(F.col("id").alias(key), "text_hash").distinct()

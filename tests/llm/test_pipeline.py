@@ -6,6 +6,19 @@ from collections import defaultdict
 import corpus_pipeline
 
 
+def test_other_texts_under_the_id_of_a_near_duplicate_stay(spark):
+    text = " ".join(f"w{k}" for k in range(60))
+    rows = [
+        (3, text), (5, text + " end"), (5, "a text of its own"), (5, "a text of its own"),
+        (7, "one two three four five"), (7, "One two three four five"), (None, text),
+    ]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()]
+    assert len(kept) == 4
+    assert {(3, text), (5, "a text of its own"), (None, text)} < set(kept)
+    assert [k for k, _ in kept].count(7) == 1
+
+
 def test_stages_keep_columns_and_fill_sequences(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
     docs = spark.read.parquet(f"{folder}/documents.parquet")
