@@ -34,7 +34,8 @@ def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Where every piece of the mixed documents lies in the training sequences."""
+    """The token ids of every piece of the mixed documents and where in the training sequences
+    they lie."""
     return queries.packed(docs)
 
 

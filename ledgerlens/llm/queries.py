@@ -59,16 +59,25 @@ def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where every piece of every document lies in the packed training sequences."""
-    return packed(_table(spark, folder, "documents"))
+    # Written once: sorting pieces by length reads them twice.
+    return _placed(checkpointed(_pieces(_table(spark, folder, "documents")).drop("ids")))
 
 
 def packed(documents: DataFrame) -> DataFrame:
-    """``documents`` cut into pieces of up to 2048 token ids, each with a checksum of its ids
+    """``documents`` cut into pieces of up to 2048 token ids, each with its ids, their checksum
     and its place in a sequence."""
+    pieces = checkpointed(_pieces(documents).withColumn("_piece", F.monotonically_increasing_id()))
+    # Places follow from lengths and keys, so the ids move only once, to join them.
+    return _placed(pieces.drop("ids")).join(pieces.select("_piece", "ids").toDF("_piece", "ids"), "_piece").drop("_piece")
+
+
+def _pieces(documents: DataFrame) -> DataFrame:
     pieces = tokens.token_pieces(documents, tokenizer_file(), SEQUENCE_TOKENS, END_OF_TEXT)
-    # Written once: sorting pieces by length reads them twice.
-    digests = checkpointed(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
-    return packing.pack(digests, SEQUENCE_TOKENS, ("doc_id", "start", "ids_crc32"))
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
+
+
+def _placed(pieces: DataFrame) -> DataFrame:
+    return packing.pack(pieces, SEQUENCE_TOKENS, ("doc_id", "start", "ids_crc32"))
 
 
 def judge_urls(spark: SparkSession, folder: str) -> DataFrame:

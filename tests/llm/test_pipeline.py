@@ -3,7 +3,11 @@
 import os
 from collections import defaultdict
 
+import numpy as np
+from tokenizers import Tokenizer
+
 import corpus_pipeline
+from ledgerlens.llm import queries
 
 
 def test_other_texts_under_the_id_of_a_near_duplicate_stay(spark):
@@ -19,6 +23,15 @@ def test_other_texts_under_the_id_of_a_near_duplicate_stay(spark):
     assert [k for k, _ in kept].count(7) == 1
 
 
+def test_packed_sequences_hold_the_token_ids(spark):
+    texts = {1: "some words", 2: "word " * 5000, 3: None}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    tokenizer, parts = Tokenizer.from_file(queries.tokenizer_file()), defaultdict(list)
+    for r in sorted(corpus_pipeline.pack(spark, docs, "").collect(), key=lambda r: (r["doc_id"], r["start"])):
+        parts[r["doc_id"]] += np.frombuffer(r["ids"], "<u4").tolist()
+    assert parts == {k: [*tokenizer.encode(t or "").ids, queries.END_OF_TEXT] for k, t in texts.items()}
+
+
 def test_stages_keep_columns_and_fill_sequences(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
     docs = spark.read.parquet(f"{folder}/documents.parquet")
