@@ -17,6 +17,7 @@ from ledgerlens.llm import (
     tokens,
     toxicity,
     url_rules,
+    word_table,
 )
 from ledgerlens.workspace import checkpointed
 
@@ -91,6 +92,17 @@ def count_tokens(spark: SparkSession, folder: str) -> DataFrame:
     return tokens.count_tokens(_table(spark, folder, "documents"), tokenizer_file())
 
 
+def encode_and_decode(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's token ids and of the text that they decode to."""
+    encoded = word_table.encode(_table(spark, folder, "documents"), tokenizer_file())
+    return word_table.decode(encoded, tokenizer_file()).select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"),
+    )
+
+
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest embeddings found for every twentieth one."""
     return graph_search.nearest_by_graph(_table(spark, folder, "embeddings"), every=20, top=20)
