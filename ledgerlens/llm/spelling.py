@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.arrays import ranges
 from ledgerlens.workspace import checkpointed
 
 LETTERS = r"[A-Za-zÀ-ÿ]+"
@@ -48,7 +49,7 @@ class WordIndex:
         size = len(letters) + words
         ends = np.cumsum(lengths + 1) - 1  # of each word backwards, where its delimiter stands
         text = np.zeros(size, "i8")
-        text[np.delete(np.arange(size), ends)] = letters[_ranges(starts[:-1], lengths, backwards=True)]
+        text[np.delete(np.arange(size), ends)] = letters[ranges(starts[:-1], lengths, backwards=True)]
         # Delimiters differ from each other here, so every suffix is told apart by its own word.
         rank = np.where(text > 0, text + words, 0)
         rank[ends] = np.arange(1, words + 1)
@@ -78,7 +79,7 @@ class WordIndex:
         """(place in the input, letter): with which letters the patterns of these rows go on.
         The rows given are distinct patterns of one length, so they don't overlap."""
         place = np.repeat(np.arange(len(first)), end - first)
-        letter = self.before[_ranges(first, end - first)]
+        letter = self.before[ranges(first, end - first)]
         found = np.unique(place[letter > 0] << 32 | letter[letter > 0])
         return found >> 32, found & 0xFFFFFFFF
 
@@ -89,14 +90,6 @@ class WordIndex:
         return np.where(a < b, self.word_at[np.minimum(row, self.rows - 1)], -1)
 
 
-def _ranges(first: np.ndarray, lengths: np.ndarray, backwards: bool = False) -> np.ndarray:
-    """The numbers first, first + 1, ... of each range, side by side."""
-    offset = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    if backwards:
-        return np.repeat(first + lengths - 1, lengths) - offset
-    return np.repeat(first, lengths) + offset
-
-
 def one_error_away(index: WordIndex, letters: np.ndarray, starts: np.ndarray, exact: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(asking word, indexed word) pairs: indexed words that equal an asking one up to its first
     ``exact`` letters or further and differ by one letter more, less or replaced after that.
@@ -119,7 +112,7 @@ def one_error_away(index: WordIndex, letters: np.ndarray, starts: np.ndarray, ex
         next_first, next_end = index.step(letter, pattern[place], pattern_end[place])
         offered = np.searchsorted(place, np.arange(len(pattern) + 1))
         each = np.diff(offered)[of]
-        choice, asks = _ranges(offered[:-1][of], each), np.repeat(who, each)
+        choice, asks = ranges(offered[:-1][of], each), np.repeat(who, each)
         own = np.where(at < lengths[asks], letters[np.minimum(begins[asks] + at, len(letters) - 1)], 0)
         other = letter[choice] != own
         changed = np.stack([asks[other], next_first[choice[other]], next_end[choice[other]]])

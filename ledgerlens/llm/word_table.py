@@ -22,17 +22,18 @@ from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import blake2b
-from itertools import accumulate, pairwise
 from pathlib import Path
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
+from ledgerlens.llm.arrays import ranges
 from ledgerlens.llm.arrow_rows import batches_of, rows_of
 from ledgerlens.llm.tokens import text_encoder, vocabulary_bytes
 
@@ -51,13 +52,29 @@ def words_of(text: str) -> list[str]:
     return (_WORD_OR_CONTROL if _CONTROLS.search(text) else _WORD).findall(text)
 
 
-def _pack(values: list[int] | list[str]) -> bytes:
-    raw = json.dumps(values, ensure_ascii=False).encode() if values and isinstance(values[0], str) else np.array(values, "<u4").tobytes()
-    return zlib.compress(raw, 1)
+def _pack(values: list[int] | list[str] | bytes) -> bytes:
+    if isinstance(values, list):
+        words = values and isinstance(values[0], str)
+        values = json.dumps(values, ensure_ascii=False).encode() if words else np.array(values, "<u4").tobytes()
+    return zstandard.compress(values)
 
 
-def _numbers(packed: bytes) -> list[int]:
-    return np.frombuffer(zlib.decompress(packed), "<u4").tolist()
+def _numbers(packed: bytes) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(packed), "<u4")
+
+
+class _BlockIds:
+    """The ids of a block's words, side by side, by the words' numbers."""
+
+    def __init__(self, parts: list[tuple[bytes, bytes, bytes]]):
+        numbers, lengths, ids = ([_numbers(p[k]) for p in parts] or [np.empty(0, "<u4")] for k in range(3))
+        order = np.argsort(np.concatenate(numbers))
+        lengths = np.concatenate(lengths).astype("i8")
+        self.ids, self.first, self.length = np.concatenate(ids), (np.cumsum(lengths) - lengths)[order], lengths[order]
+
+    def of(self, numbers: np.ndarray) -> bytes:
+        pieces = (numbers[k : k + 1_000_000] for k in range(0, len(numbers), 1_000_000))
+        return b"".join(self.ids[ranges(self.first[n], self.length[n])].tobytes() for n in pieces)
 
 
 def _blocks(rows: Iterator[tuple], characters: int) -> Iterator[tuple[int, list[tuple], dict[str, int]]]:
@@ -130,8 +147,8 @@ def encode(
 
         def encoded() -> Iterator[tuple]:
             for _, block, numbers, words in rows_of(batches):
-                ids = [ids_of(w) for w in json.loads(zlib.decompress(words))]
-                yield block, numbers, _pack([len(i) for i in ids]), zlib.compress(b"".join(ids), 1)
+                ids = [ids_of(w) for w in json.loads(zstandard.decompress(words))]
+                yield block, numbers, _pack([len(i) // 4 for i in ids]), _pack(b"".join(ids))
 
         schema = pa.schema([("block", pa.int64()), ("numbers", pa.binary()), ("lengths", pa.binary()), ("ids", pa.binary())])
         return batches_of(encoded(), schema)
@@ -142,15 +159,16 @@ def encode(
 
     def replace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def placed() -> Iterator[tuple]:
-            at, table = None, {}
+            at, parts, table = None, [], None
             for block, is_text, row_key, numbers, lengths, ids in rows_of(batches):
                 if block != at:
-                    at, table = block, {}
-                if is_text:
-                    yield row_key, b"".join(map(table.__getitem__, _numbers(numbers)))
-                else:
-                    ends, flat = accumulate(_numbers(lengths), initial=0), zlib.decompress(ids)
-                    table.update(zip(_numbers(numbers), (flat[a:b] for a, b in pairwise(ends)), strict=True))
+                    at, parts, table = block, [], None
+                if not is_text:
+                    parts.append((numbers, lengths, ids))
+                    continue
+                if table is None:
+                    table, parts = _BlockIds(parts), []
+                yield row_key, table.of(_numbers(numbers))
 
         return batches_of(placed(), pa.schema([(key, arrow_key), ("ids", pa.binary())]))
 
