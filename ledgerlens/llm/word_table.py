@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from ledgerlens.llm.arrays import ranges
-from ledgerlens.llm.arrow_rows import batches_of, rows_of
+from ledgerlens.llm.arrow_rows import batches_of, few_at_a_time, rows_of
 from ledgerlens.llm.tokens import text_encoder, vocabulary_bytes
 
 BLOCK_CHARACTERS = 24_000_000
@@ -126,7 +126,7 @@ def encode(
         schema = pa.schema([("part", pa.int32()), ("block", pa.int64()), ("numbers", pa.binary()), ("words", pa.binary())])
 
         def spread() -> Iterator[tuple]:
-            for block, _, table in _blocks(rows_of(batches), block_characters):
+            for block, _, table in _blocks(rows_of(few_at_a_time(batches)), block_characters):
                 by_part: dict[int, list[str]] = defaultdict(list)
                 for word in table:
                     by_part[zlib.crc32(word.encode()) % parts].append(word)
@@ -146,7 +146,7 @@ def encode(
             return ids
 
         def encoded() -> Iterator[tuple]:
-            for _, block, numbers, words in rows_of(batches):
+            for _, block, numbers, words in rows_of(few_at_a_time(batches)):
                 ids = [ids_of(w) for w in json.loads(zstandard.decompress(words))]
                 yield block, numbers, _pack([len(i) // 4 for i in ids]), _pack(b"".join(ids))
 
@@ -155,12 +155,12 @@ def encode(
 
     def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([("block", pa.int64()), ("key", arrow_key), ("numbers", pa.binary())])
-        return batches_of(((b, k, n) for b, texts, _ in _blocks(rows_of(batches), block_characters) for k, n in texts), schema)
+        return batches_of(((b, k, n) for b, texts, _ in _blocks(rows_of(few_at_a_time(batches)), block_characters) for k, n in texts), schema)
 
     def replace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def placed() -> Iterator[tuple]:
             at, parts, table = None, [], None
-            for block, is_text, row_key, numbers, lengths, ids in rows_of(batches):
+            for block, is_text, row_key, numbers, lengths, ids in rows_of(few_at_a_time(batches)):
                 if block != at:
                     at, parts, table = block, [], None
                 if not is_text:
@@ -203,9 +203,10 @@ def decode(sequences: DataFrame, tokenizer_file: str, ids: str = "ids", text: st
     def texts(columns: Iterator[pd.Series]) -> Iterator[pd.Series]:
         pieces = _pieces(shared.value)
         for column in columns:
-            yield column.map(
-                lambda i: b"".join(map(pieces.__getitem__, np.frombuffer(i, "<u4").tolist())).decode("utf-8", "replace"),
-                na_action="ignore",
-            )
+            for start in range(0, len(column), 200):
+                yield column[start : start + 200].map(
+                    lambda i: b"".join(map(pieces.__getitem__, np.frombuffer(i, "<u4").tolist())).decode("utf-8", "replace"),
+                    na_action="ignore",
+                )
 
     return sequences.withColumn(text, F.pandas_udf(texts, "string")(ids))
