@@ -22,10 +22,10 @@ from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import blake2b
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import zstandard
 from pyspark import TaskContext
@@ -77,29 +77,28 @@ class _BlockIds:
         return b"".join(self.ids[ranges(self.first[n], self.length[n])].tobytes() for n in pieces)
 
 
-def _blocks(rows: Iterator[tuple], characters: int) -> Iterator[tuple[int, list[tuple], dict[str, int]]]:
-    """(block, [(key, packed word numbers)], numbers by word). The block's name follows from its
-    place and words, so texts read in another order can't take the ids of other words."""
-    place = TaskContext.get().partitionId()
-
-    def closed() -> tuple[int, list[tuple], dict[str, int]]:
-        name = blake2b(f"{place} {count} ".encode() + "\n".join(table).encode(), digest_size=8)
-        return int.from_bytes(name.digest(), "little", signed=True), texts, table
-
-    def fresh() -> dict[str, int]:
-        table = defaultdict(int)
+def _blocks(rows: Iterator[tuple], characters: int, with_texts: bool) -> Iterator[tuple[int, list[tuple], list[str]]]:
+    """(block, [(key, packed word numbers)], words by number); the texts only if asked for. The
+    block's name follows from its place and words, so texts read in another order can't take the
+    ids of other words."""
+    place, count, rows = TaskContext.get().partitionId(), 0, iter(rows)
+    while first := next(rows, None):
+        size, texts, table = 0, [], defaultdict(int)
         table.default_factory = table.__len__
-        return table
-
-    count, size, texts, table = 0, 0, [], fresh()
-    for key, text in rows:
-        texts.append((key, _pack(list(map(table.__getitem__, words_of(text or ""))))))
-        size += len(text or "")
-        if size >= characters:
-            yield closed()
-            count, size, texts, table = count + 1, 0, [], fresh()
-    if texts:
-        yield closed()
+        for key, text in chain((first,), rows):
+            words = words_of(text or "")
+            if with_texts:
+                texts.append((key, _pack(list(map(table.__getitem__, words)))))
+            else:
+                table |= dict.fromkeys(words)
+            size += len(text or "")
+            if size >= characters:
+                break
+        words = list(table)
+        del table
+        name = blake2b(f"{place} {count} ".encode() + "\n".join(words).encode(), digest_size=8)
+        yield int.from_bytes(name.digest(), "little", signed=True), texts, words
+        count += 1
 
 
 def encode(
@@ -126,12 +125,13 @@ def encode(
         schema = pa.schema([("part", pa.int32()), ("block", pa.int64()), ("numbers", pa.binary()), ("words", pa.binary())])
 
         def spread() -> Iterator[tuple]:
-            for block, _, table in _blocks(rows_of(few_at_a_time(batches)), block_characters):
-                by_part: dict[int, list[str]] = defaultdict(list)
-                for word in table:
-                    by_part[zlib.crc32(word.encode()) % parts].append(word)
-                for part, words in by_part.items():
-                    yield part, block, _pack([table[w] for w in words]), _pack(words)
+            for block, _, words in _blocks(rows_of(few_at_a_time(batches)), block_characters, False):
+                by_part: dict[int, list[int]] = defaultdict(list)
+                for number, word in enumerate(words):
+                    by_part[zlib.crc32(word.encode()) % parts].append(number)
+                for part, numbers in by_part.items():
+                    yield part, block, _pack(numbers), _pack([words[n] for n in numbers])
+                del words, by_part  # before the next block is read
 
         return batches_of(spread(), schema)
 
@@ -155,7 +155,8 @@ def encode(
 
     def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([("block", pa.int64()), ("key", arrow_key), ("numbers", pa.binary())])
-        return batches_of(((b, k, n) for b, texts, _ in _blocks(rows_of(few_at_a_time(batches)), block_characters) for k, n in texts), schema)
+        blocks = _blocks(rows_of(few_at_a_time(batches)), block_characters, True)
+        return batches_of(((block, *text) for block, texts, _ in blocks for text in texts), schema)
 
     def replace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def placed() -> Iterator[tuple]:
@@ -200,13 +201,15 @@ def decode(sequences: DataFrame, tokenizer_file: str, ids: str = "ids", text: st
     that are no UTF-8 become replacement characters; null ids give null."""
     shared = sequences.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_bytes())
 
-    def texts(columns: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def texts(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         pieces = _pieces(shared.value)
+
+        def text_of(sequence: bytes) -> str:
+            return b"".join(map(pieces.__getitem__, np.frombuffer(sequence, "<u4").tolist())).decode("utf-8", "replace")
+
         for column in columns:
             for start in range(0, len(column), 200):
-                yield column[start : start + 200].map(
-                    lambda i: b"".join(map(pieces.__getitem__, np.frombuffer(i, "<u4").tolist())).decode("utf-8", "replace"),
-                    na_action="ignore",
-                )
+                few = column.slice(start, 200).to_pylist()
+                yield pa.array([None if s is None else text_of(s) for s in few], pa.string())
 
-    return sequences.withColumn(text, F.pandas_udf(texts, "string")(ids))
+    return sequences.withColumn(text, F.arrow_udf(texts, "string")(ids))
