@@ -68,9 +68,9 @@ def test_stream_equals_batch_with_late_landing_and_restart(spark, tmp_dir):
             os.utime(os.path.join(path, f), (1_600_000_000 + i, 1_600_000_000 + i))
     state = f"{tmp_dir}/state"
     stream_reports(spark, f"{landing}/00[0-3]", stored, stored_reports, state, max_files_per_trigger=1)
-    final = stream_reports(spark, f"{landing}/*", stored, stored_reports, f"{tmp_dir}/state2", max_files_per_trigger=2)
+    final = stream_reports(spark, f"{landing}/*", stored, stored_reports, state, max_files_per_trigger=3)
     assert sorted(map(tuple, final.collect())) == batch
-    statuses = {r["doc_id"]: r["parse_error"] for r in current_table(spark, f"{tmp_dir}/state2", "file_status").collect()}
+    statuses = {r["doc_id"]: r["parse_error"] for r in current_table(spark, state, "file_status").collect()}
     assert statuses == {1: False, 2: False, 3: False, 4: False, 5: False, 6: True, 7: False, 8: False}
 
 
