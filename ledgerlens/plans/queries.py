@@ -14,9 +14,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import census, facts, filings, history, merge, metrics, notes, periods, progress, screens
-from ledgerlens.plans import ingest, reports
+from ledgerlens.plans import ingest, merges, reports
 from ledgerlens.workspace import checkpointed, new_work_dir
 from ledgerlens.sources import archives, index, xbrl
+from ledgerlens.sources.partition_store import PartitionStore
 from ledgerlens.sources.tables import Tables
 
 # Default parameters of the parameterised queries.
@@ -116,9 +117,9 @@ def register_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def upsert_companies(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    out = new_work_dir(spark, "companies")
-    merge.upsert_companies(t.companies, _entries(spark, folder)).write.parquet(out)
-    return spark.read.schema("cik bigint, name string").parquet(out)
+    store = PartitionStore(spark, new_work_dir(spark, "companies"))
+    merges.start(store, t.companies, None, None)
+    return merges.merge_companies(store, _entries(spark, folder))
 
 
 def ingest_quarters(spark: SparkSession, folder: str) -> DataFrame:
@@ -246,10 +247,16 @@ def missing_metric_counts(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.missing_metric_counts(_tables(spark, folder).metrics)
 
 
+def _merged(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    t = Tables(spark, folder)
+    store = PartitionStore(spark, new_work_dir(spark, "report-store"))
+    merges.start(store, None, t.stored_fields, t.stored_reports)
+    run = reports.report_tables(_parsed_once(spark, folder), t.stored_fields, t.stored_reports, share=checkpointed, share_derived=checkpointed)
+    return merges.merge_reports(store, run)
+
+
 def upsert_raw_fields(spark: SparkSession, folder: str) -> DataFrame:
-    out = new_work_dir(spark, "raw_fields")
-    _tables(spark, folder).raw_fields.write.parquet(out)
-    return spark.read.schema("cik bigint, year int, quarter int, tag string, value bigint, seq bigint").parquet(out)
+    return _merged(spark, folder)[0]
 
 
 def raw_reports(spark: SparkSession, folder: str) -> DataFrame:
@@ -257,9 +264,7 @@ def raw_reports(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upsert_reports(spark: SparkSession, folder: str) -> DataFrame:
-    out = new_work_dir(spark, "reports")
-    _tables(spark, folder).reports.write.partitionBy("year", "quarter").parquet(out)
-    return reports.read_reports(spark, out)
+    return _merged(spark, folder)[1]
 
 
 def update_file_status(spark: SparkSession, folder: str) -> DataFrame:

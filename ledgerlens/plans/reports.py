@@ -30,6 +30,7 @@ class ReportTables:
     selected: DataFrame
     quarterized: DataFrame
     metrics: DataFrame
+    valid: DataFrame
     validation: DataFrame
     raw_fields: DataFrame
     reports: DataFrame
@@ -69,6 +70,7 @@ def doc_status(docs: DataFrame) -> DataFrame:
 class DerivedTables:
     quarterized: DataFrame
     metrics: DataFrame
+    valid: DataFrame
     validation: DataFrame
     raw_fields: DataFrame
     reports: DataFrame
@@ -96,6 +98,7 @@ def derived_tables(
     return DerivedTables(
         quarterized=quarterized,
         metrics=metrics,
+        valid=valid,
         validation=validation,
         raw_fields=upsert_raw_fields(stored_fields, raw_field_changes(selected, quarterized)),
         reports=upsert_reports(stored_reports, valid),
@@ -126,6 +129,7 @@ def report_tables(
         selected=selected,
         quarterized=d.quarterized,
         metrics=d.metrics,
+        valid=d.valid,
         validation=d.validation,
         raw_fields=d.raw_fields,
         reports=d.reports,
