@@ -8,8 +8,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.catalogue import CATALOGUE_TAGS
+from ledgerlens.functions.catalogue import CATALOGUE_TAGS, VALIDATION_NAMES
 from ledgerlens.functions.ordering import previous_in_sequence
+from ledgerlens.operators.facts import fact_value
 from ledgerlens.sources.xbrl import STRUCTURAL_ELEMENTS, element_counts
 
 # Index lines per chunk when following one company's names through the index.
@@ -112,3 +113,33 @@ def filer_lag(selected: DataFrame, docs: DataFrame) -> DataFrame:
             F.max(lag).alias("max_lag_days"),
         )
     )
+
+
+def missing_tag_candidates(metrics: DataFrame, values: DataFrame) -> DataFrame:
+    """Per metric and unmapped element: how many reports lack the metric and have the element
+    (n_lacking), lack nothing else (n_only), or have both (n_present).
+
+    ``metrics``: one row per report (``metrics.map_metrics``); ``values``: the documents' unmapped
+    elements (``xbrl.unmapped_values``). A report has an element that holds a non-zero integer.
+    A report's missing metrics become one bit mask, so reports are counted once per element and
+    mask, of which there are at most 512, and never compared with each other."""
+    bits = [F.when(F.col(column) == 0, F.lit(1 << k)).otherwise(0) for k, (_, column) in enumerate(VALIDATION_NAMES)]
+    masks = metrics.select("doc_id", sum(bits[1:], bits[0]).alias("mask"))
+    whole = F.filter("values", lambda v: F.coalesce(fact_value(v["value_text"]) != 0, F.lit(False)))
+    has = values.select("doc_id", F.array_distinct(F.transform(whole, lambda v: v["tag"])).alias("elements"))
+    counted = (
+        has.dropDuplicates(["doc_id"])
+        .join(masks, "doc_id")
+        .select("mask", F.explode("elements").alias("element"))
+        .groupBy("element", "mask")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    names = F.array(*[F.struct(F.lit(name).alias("metric"), F.lit(1 << k).alias("bit")) for k, (name, _) in enumerate(VALIDATION_NAMES)])
+    lacks = F.col("mask").bitwiseAND(F.col("bit")) != 0
+    total = lambda condition: F.coalesce(F.sum(F.when(condition, F.col("n"))), F.lit(0)).cast("bigint")
+    return (
+        counted.select("element", "mask", "n", F.inline(names))
+        .groupBy("metric", "element")
+        .agg(total(lacks).alias("n_lacking"), total(F.col("mask") == F.col("bit")).alias("n_only"), total(~lacks).alias("n_present"))
+        .where("n_lacking > 0")
+    )

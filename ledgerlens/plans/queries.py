@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import census, facts, filings, history, merge, metrics, notes, periods, progress, screens
-from ledgerlens.plans import ingest, merges, reports
+from ledgerlens.plans import ingest, merges, reports, watchlist
 from ledgerlens.workspace import checkpointed, new_work_dir
 from ledgerlens.sources import archives, index, xbrl
 from ledgerlens.sources.partition_store import PartitionStore
@@ -192,6 +192,12 @@ def unmapped_tag_census(spark: SparkSession, folder: str) -> DataFrame:
     return census.unmapped_tag_census(census.element_census(Tables(spark, folder).instance_docs))
 
 
+def missing_tag_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    partitions = int(spark.conf.get(PARSE_PARTITIONS, "0")) or None
+    values = xbrl.unmapped_values(Tables(spark, folder).instance_docs, partitions=partitions)
+    return census.missing_tag_candidates(_tables(spark, folder).metrics, values)
+
+
 def tag_conflict_census(spark: SparkSession, folder: str) -> DataFrame:
     docs = _parsed_once(spark, folder)
     return census.tag_conflict_census(facts.context_conflicts(docs), facts.parse_rejects(docs), docs)
@@ -321,6 +327,16 @@ def restatement_changes(spark: SparkSession, folder: str) -> DataFrame:
     return history.restatement_changes(t.metrics, t.docs.select("doc_id", "form_type"))
 
 
+# --- watchlist ---------------------------------------------------------------------------
+
+
+def watchlist_dashboard(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    store = PartitionStore(spark, new_work_dir(spark, "watchlist"))
+    watchlist.save_submissions(store, t.note_submissions, t.filter_requests, t.companies)
+    return watchlist.dashboard(store, t.companies, _tables(spark, folder).reports)
+
+
 # --- screens ----------------------------------------------------------------------------
 
 

@@ -70,6 +70,8 @@ def read_instance(content: bytes | None, tags: Collection[str]) -> Instance | No
                 text = []
         if len(path) == 2:
             found.elements[path[1]] += 1
+        elif text is not None and len(path) == 3 and path[1] != "context":
+            found.facts[-1]["has_children"] = True
 
     def end(_: str) -> None:
         nonlocal text
@@ -183,3 +185,27 @@ def element_counts(instance_docs: DataFrame, partitions: int | None = None) -> D
     parsed = _spread(instance_docs, partitions).select("doc_id", "content")
     parsed = parsed.mapInArrow(_parsed(frozenset(), counts, ["elements"]), "doc_id bigint, elements map<string,bigint>")
     return parsed.select("doc_id", F.explode("elements").alias("element", "n"))
+
+
+class _AllBut(frozenset):
+    """Every name that isn't in the set."""
+
+    def __contains__(self, name: object) -> bool:
+        return not super().__contains__(name)
+
+
+def unmapped_values(
+    instance_docs: DataFrame, catalogue: Sequence[str] = CATALOGUE_TAGS, partitions: int | None = None
+) -> DataFrame:
+    """(doc_id, values): names and texts of every delivered row's top-level elements that are
+    neither structure nor in ``catalogue`` and have no child elements; null if the document isn't
+    well-formed."""
+    values = lambda found: [
+        pa.array([f and [x for x in f.facts if "has_children" not in x] for f in found], _VALUES)
+    ]
+    tags = _AllBut([*catalogue, *STRUCTURAL_ELEMENTS])
+    parsed = _spread(instance_docs, partitions).select("doc_id", "content")
+    return parsed.mapInArrow(_parsed(tags, values, ["values"]), "doc_id bigint, values array<struct<tag: string, value_text: string>>")
+
+
+_VALUES = pa.list_(pa.struct([("tag", pa.string()), ("value_text", pa.string())]))
