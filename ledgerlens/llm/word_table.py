@@ -37,7 +37,7 @@ from ledgerlens.llm.arrays import ranges
 from ledgerlens.llm.arrow_rows import batches_of, few_at_a_time, rows_of
 from ledgerlens.llm.tokens import text_encoder, vocabulary_bytes
 
-BLOCK_CHARACTERS = 24_000_000
+BLOCK_CHARACTERS = 14_000_000
 
 # A word with the white space before it, or white space at the end. Python also counts four
 # control characters as white space, which byte-level BPE does not: texts with them are rare
