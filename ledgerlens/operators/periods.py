@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.catalogue import VARIABLE_PERIOD_TAGS
 from ledgerlens.functions.keys import quarter_index, quarter_of_index, year_of_index
+from ledgerlens.workspace import written_once
 
 METHODS = ("chain", "repeat")
 
@@ -150,10 +151,36 @@ def ytd_facts(selected: DataFrame) -> DataFrame:
 MAX_QUARTERS_BACK = 3
 
 
+# Facts of one company, tag and quarter from which their history is broadcast to them. A table
+# of n facts has at most n / HOT_FACTS such keys: 20,000 small rows for two billion facts.
+HOT_FACTS = 100_000
+
+
+def _with_prior(facts: DataFrame, windows: DataFrame, hot_facts: int | None) -> DataFrame:
+    """``facts`` with ``prior`` of their (cik, tag, t), null without one."""
+    key = ["cik", "tag", "t"]
+    if hot_facts is None:
+        return facts.join(windows, key, "left")
+    hot = facts.groupBy(*key).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > hot_facts).select(*key)
+    hot = written_once(hot)
+    rest = facts.join(F.broadcast(hot), key, "left_anti").join(windows, key, "left")
+    own = F.broadcast(hot.join(windows, key, "left"))
+    return rest.unionByName(facts.join(own, key))
+
+
 def quarterized_facts(
-    selected: DataFrame, stored_fields: DataFrame, method: str = "chain", seed: DataFrame | None = None
+    selected: DataFrame,
+    stored_fields: DataFrame,
+    method: str = "chain",
+    seed: DataFrame | None = None,
+    hot_facts: int | None = None,
 ) -> DataFrame:
-    """``quarterize`` with each document's seq and form_type kept, for the report job."""
+    """``quarterize`` with each document's seq and form_type kept, for the report job.
+
+    With ``hot_facts``, facts that share company, tag and quarter with more than so many others
+    don't move to their history; it is broadcast to them. One filer with a large share of all
+    documents then takes no longer than the others. This reads ``selected`` several times, so it
+    should be written."""
     facts = ytd_facts(selected)
     history = converted_history(facts, stored_fields, method, seed=seed)
     window = history.select("cik", "tag", F.explode(F.map_keys("history")).alias("t"), "history").select(
@@ -164,7 +191,7 @@ def quarterized_facts(
             "history", lambda q, v: (q < F.col("t")) & (q >= F.col("t") - MAX_QUARTERS_BACK)
         ).alias("prior"),
     )
-    joined = facts.join(window, ["cik", "tag", "t"], "left")
+    joined = _with_prior(facts, window, hot_facts)
     hist = F.coalesce(F.col("prior"), _empty_history())
     d = _deduction(hist, F.col("t"), F.col("k"), method)
     return joined.select(

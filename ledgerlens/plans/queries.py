@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators import census, facts, filings, history, merge, metrics, notes, periods, progress, screens
 from ledgerlens.plans import ingest, merges, reports, watchlist
-from ledgerlens.workspace import checkpointed, new_work_dir
+from ledgerlens.workspace import checkpointed, new_work_dir, written_once
 from ledgerlens.sources import archives, index, xbrl
 from ledgerlens.sources.partition_store import PartitionStore
 from ledgerlens.sources.tables import Tables
@@ -257,7 +257,7 @@ def _merged(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     t = Tables(spark, folder)
     store = PartitionStore(spark, new_work_dir(spark, "report-store"))
     merges.start(store, None, t.stored_fields, t.stored_reports)
-    run = reports.report_tables(_parsed_once(spark, folder), t.stored_fields, t.stored_reports, share=checkpointed, share_derived=checkpointed)
+    run = reports.report_tables(_parsed_once(spark, folder), t.stored_fields, t.stored_reports, share=checkpointed, share_derived=written_once)
     return merges.merge_reports(store, run)
 
 
@@ -307,11 +307,11 @@ def lookup_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarter_over_quarter(spark: SparkSession, folder: str) -> DataFrame:
-    return screens.quarter_over_quarter(checkpointed(_tables(spark, folder).reports))
+    return screens.quarter_over_quarter(written_once(_tables(spark, folder).reports))
 
 
 def year_over_year(spark: SparkSession, folder: str) -> DataFrame:
-    return screens.year_over_year(checkpointed(_tables(spark, folder).reports))
+    return screens.year_over_year(written_once(_tables(spark, folder).reports))
 
 
 def peer_percentile(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,9 +19,9 @@ from ledgerlens.functions.keys import document_filing_id, is_periodic
 from ledgerlens.operators import facts as fx
 from ledgerlens.operators.merge import REPORT_COLUMNS, raw_field_changes, upsert_raw_fields, upsert_reports
 from ledgerlens.operators.metrics import document_tag_values, map_metrics, validate_reports, validity
-from ledgerlens.operators.periods import quarterized_facts
+from ledgerlens.operators.periods import HOT_FACTS, quarterized_facts
 from ledgerlens.sources.xbrl import DOC_META, documents
-from ledgerlens.workspace import checkpointed
+from ledgerlens.workspace import checkpointed, written_once
 
 
 @dataclass
@@ -90,8 +90,11 @@ def derived_tables(
     (conversion per company and tag, merges per company-quarter, statuses per document),
     so it can be recomputed for a subset of companies -- or, given the converted values
     of the quarters before it as ``seed``, for a company's quarters from one onward."""
-    share = share or (lambda df: df)  # e.g. ``checkpointed``, when several tables are written
-    quarterized = share(quarterized_facts(selected, stored_fields, method, seed))
+    # With ``share`` (e.g. ``written_once``, when several tables are written), ``selected`` is
+    # written too, and hot filers can be looked for.
+    hot_facts = HOT_FACTS if share else None
+    share = share or (lambda df: df)
+    quarterized = share(quarterized_facts(selected, stored_fields, method, seed, hot_facts))
     metrics = share(map_metrics(report_documents(status), document_tag_values(selected, quarterized)))
     validation = validate_reports(metrics)
     valid = metrics.filter(validity()[0])
@@ -151,7 +154,7 @@ def build_reports(
     Writes ``raw_fields``, ``reports`` (partitioned by year and quarter), ``file_status``
     and ``rejects``. Non-periodic forms are marked parsed without error."""
     docs = checkpointed(documents(instance_docs))
-    t = report_tables(docs, stored_fields, stored_reports, method, share=checkpointed, share_derived=checkpointed)
+    t = report_tables(docs, stored_fields, stored_reports, method, share=checkpointed, share_derived=written_once)
     t.raw_fields.write.mode("errorifexists").parquet(f"{out_dir}/raw_fields")
     t.reports.write.mode("errorifexists").partitionBy("year", "quarter").parquet(f"{out_dir}/reports")
     t.statuses.write.mode("errorifexists").parquet(f"{out_dir}/file_status")

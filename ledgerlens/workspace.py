@@ -38,19 +38,27 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
 ADAPTIVE = "spark.sql.adaptive.enabled"
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
+def checkpointed(df: DataFrame, keep_partitioning: bool = True) -> DataFrame:
     """``df`` written once to the checkpoint folder (lineage cut), so several readers share
     one computation and a lost executor does not recompute it.
 
-    The written stage is planned without adaptive execution, so the checkpoint records the
-    partitioning of its last shuffle (``documents`` hashes by doc_id) and later
-    aggregations by that key run without another exchange. Only this one stage is planned
-    statically; the setting is restored before the call returns."""
+    To keep the partitioning, the written stage is planned without adaptive execution: the
+    checkpoint then records how its last shuffle spread the rows (``documents`` hashes by
+    doc_id) and later aggregations by that key run without another exchange. Stages whose
+    joins may be skewed should give that up for adaptive execution, which splits large
+    partitions. The setting is restored before the call returns."""
     spark = df.sparkSession
     checkpoint_root(spark)
+    if not keep_partitioning:
+        return df.checkpoint(eager=True)
     previous = spark.conf.get(ADAPTIVE, "true")
     spark.conf.set(ADAPTIVE, "false")
     try:
         return df.checkpoint(eager=True)
     finally:
         spark.conf.set(ADAPTIVE, previous)
+
+
+def written_once(df: DataFrame) -> DataFrame:
+    """``checkpointed`` for rows whose partitioning nobody builds on."""
+    return checkpointed(df, keep_partitioning=False)
