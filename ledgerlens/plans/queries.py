@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.operators import census, facts, filings, history, merge, metrics, notes, periods, progress, screens
+from ledgerlens.operators import census, facts, filings, history, merge, metrics, notes, peers, periods, progress, screens
 from ledgerlens.plans import ingest, merges, reports, watchlist
 from ledgerlens.workspace import checkpointed, new_work_dir, written_once
 from ledgerlens.sources import archives, index, xbrl
@@ -337,6 +337,12 @@ def watchlist_dashboard(spark: SparkSession, folder: str) -> DataFrame:
     return watchlist.dashboard(store, t.companies, _tables(spark, folder).reports)
 
 
+def recommend_companies(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    watched = notes.append_filters(t.filter_requests, t.companies)
+    return peers.similar_companies(_tables(spark, folder).reports, watched, t.companies)
+
+
 # --- screens ----------------------------------------------------------------------------
 
 
