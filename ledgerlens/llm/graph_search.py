@@ -6,6 +6,11 @@ than the point is, with the distance relaxed by ``ALPHA``. That leaves edges in
 directions, long ones too, so a beam search reaches the neighbourhood of any query in few
 steps. Scores are recomputed in double precision from the original vectors.
 
+The larger a shard, the wider a beam it takes to find the same share of neighbours. So each
+shard first looks up some of its own points, compares the answers with all products and doubles
+the beam until ``RECALL`` of the nearest are found. Vectors of very uneven length can defeat the
+graph: where the widest beam isn't enough, the shard's queries are compared with all its points.
+
 The largest inner product becomes the smallest distance when every vector gets one more
 component that brings it to the length of the longest one, and queries get a zero there.
 """
@@ -23,7 +28,10 @@ DEGREE = 24
 BEAM = 64
 ENTRIES = 16
 BLOCK = 256
-ROWS_PER_SHARD = 250_000
+RECALL = 0.95
+TRIALS = 128
+WIDEST_BEAM = 1024
+ROWS_PER_SHARD = 50_000
 
 
 class GraphIndex:
@@ -41,6 +49,26 @@ class GraphIndex:
         self.points = (np.c_[self.exact, rest[order]] / scale).astype("float32")
         self.edges = np.full((len(order), DEGREE), -1, "int32")
         self._grow()
+        self.reach = self._reach()
+
+    def _reach(self) -> int | None:
+        """The beam that finds ``RECALL`` of the ``top`` nearest to sampled points, if any does."""
+        n, beam = len(self.points), self.beam
+        trials = np.linspace(0, n - 1, min(n, TRIALS)).astype(int)
+        queries = self._unit(self.exact[trials])
+        nearest = np.argsort(-(queries @ self.points.T), axis=1)[:, : self.top]
+        while beam <= WIDEST_BEAM:
+            found, _, _ = self._walk(queries, n, beam)
+            if np.mean([np.isin(a, b).mean() for a, b in zip(nearest, found, strict=True)]) >= RECALL:
+                return beam
+            beam *= 2
+        return None
+
+    @staticmethod
+    def _unit(exact: np.ndarray) -> np.ndarray:
+        """Queries as points: of length 1, with a zero where points are brought to one length."""
+        lengths = np.sqrt(np.square(exact).sum(1, keepdims=True))
+        return np.c_[exact / np.where(lengths > 0, lengths, 1), np.zeros(len(exact))].astype("float32")
 
     def _grow(self) -> None:
         n = len(self.points)
@@ -51,7 +79,7 @@ class GraphIndex:
         self._connect(np.arange(done), nearest)
         while done < n:
             new = np.arange(done, min(n, done + BLOCK))
-            beam, _, path = self._walk(self.points[new], done)
+            beam, _, path = self._walk(self.points[new], done, self.beam)
             self._connect(new, np.c_[beam, path])
             done += len(new)
 
@@ -93,15 +121,15 @@ class GraphIndex:
             far[row, best] = np.inf
         return kept
 
-    def _walk(self, queries: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _walk(self, queries: np.ndarray, size: int, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Beam search for all queries at once among the first ``size`` points: the nearest
         points found, their distances, and the first points passed on the way."""
         b, row = len(queries), np.arange(len(queries))[:, None]
-        start = np.arange(min(ENTRIES, size))
+        start = np.arange(min(ENTRIES, size, width))
         seen = np.zeros((b, size), bool)
         seen[:, start] = True
-        beam = np.full((b, self.beam), -1, "int32")
-        far = np.full((b, self.beam), np.inf, "float32")
+        beam = np.full((b, width), -1, "int32")
+        far = np.full((b, width), np.inf, "float32")
         beam[:, : len(start)], far[:, : len(start)] = start, 1 - queries @ self.points[start].T
         open_ = np.isfinite(far)
         path = []
@@ -120,7 +148,7 @@ class GraphIndex:
             distance = 1 - np.einsum("brd,bd->br", self.points[near], queries[going])
             distance[~new] = np.inf
             both = np.c_[far[going], distance]
-            order = np.argpartition(both, self.beam - 1, axis=1)[:, : self.beam]
+            order = np.argpartition(both, width - 1, axis=1)[:, : width]
             far[going] = np.take_along_axis(both, order, 1)
             beam[going] = np.take_along_axis(np.c_[beam[going], near], order, 1)
             open_[going] = np.take_along_axis(np.c_[open_[going], new], order, 1)
@@ -128,11 +156,15 @@ class GraphIndex:
 
     def __call__(self, queries: np.ndarray, ids: np.ndarray) -> Answer:
         exact = queries.astype("float64")
-        lengths = np.sqrt(np.square(exact).sum(1, keepdims=True))
-        unit = np.c_[exact / np.where(lengths > 0, lengths, 1), np.zeros(len(exact))].astype("float32")
+        unit = self._unit(exact)
         answers = []
         for a in range(0, len(unit), BLOCK):
-            beam, far, _ = self._walk(unit[a : a + BLOCK], len(self.points))
+            if self.reach:
+                beam, far, _ = self._walk(unit[a : a + BLOCK], len(self.points), self.reach)
+            else:
+                far = 1 - unit[a : a + BLOCK] @ self.points.T
+                beam = np.argpartition(far, min(self.beam, far.shape[1]) - 1, axis=1)[:, : self.beam]
+                far = np.take_along_axis(far, beam, 1)
             for i, (found, distance) in enumerate(zip(beam, far, strict=True), a):
                 found = found[np.isfinite(distance)]
                 answers.append(self.copies.best(self.exact[found] @ exact[i], self.groups[found], self.top, ids[i]))

@@ -67,7 +67,7 @@ def top_matches(
 
     found = (
         stored.unionAll(asked)
-        .repartition(shards, "width", "shard")
+        .repartitionById(shards, F.col("shard"))  # one shard in each task
         .sortWithinPartitions("width", "shard", "asks", "id")
         .mapInArrow(search, f"query_id long, vec_id long, score {score}")
     )
