@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from html.parser import HTMLParser
@@ -30,9 +31,13 @@ INLINE = {
     "a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "label",
     "mark", "q", "rp", "rt", "ruby", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var",
 }
+# Hidden elements whose content is ordinary markup: browsers go on after one that isn't closed.
+MARKUP_INSIDE = {"template", "noscript", "svg", "select", "object"}
 # An element that ends when one of these begins next to it.
 ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}}
 
+PAGE_CHARACTERS = 500_000
+
 # Tag, class or id words, kind of content. Several ways to mark up each part of a page.
 SURROUNDINGS = [
     ("nav", "", "links"), ("nav", "main-nav", "links"), ("div", "menu", "links"), ("ul", "navigation", "links"),
@@ -63,7 +68,9 @@ class Page(HTMLParser):
         self.tags, self.words, self.parent, self.depth = ["html"], [set()], [0], [0]
         self.chars, self.link_chars = [0], [0]
         self.blocks: list[tuple[int, str]] = []
+        # ``hidden``: a hidden element and what is open inside it.
         self.open, self.hidden, self.links, self.parts = [0], [], 0, []
+        self.ends = Counter(re.findall("</(" + "|".join(MARKUP_INSIDE) + ")", html.lower()))  # still to come
         self.feed(html)
         self.close()
         self._end_block()
@@ -80,13 +87,14 @@ class Page(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self.hidden:
-            if tag == self.hidden[-1]:
-                self.hidden.append(tag)
             if self.hidden != ["head"] or tag not in {"body", "p", "div", "article", "main", "nav", "header"}:
+                if tag not in VOID:
+                    self.hidden.append(tag)
                 return
             self.hidden = []  # a head that was never closed
         if tag in HIDDEN:
-            self.hidden.append(tag)
+            if tag not in MARKUP_INSIDE or self.ends[tag]:
+                self.hidden.append(tag)
         elif tag == "br":
             self.parts.append(" ")
         elif tag == "a":
@@ -109,15 +117,21 @@ class Page(HTMLParser):
             self.open.append(len(self.tags) - 1)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        inside = len(self.hidden)
         self.handle_starttag(tag, attrs)
-        if tag in HIDDEN:
-            self.handle_endtag(tag)
+        del self.hidden[inside:]
 
     def handle_endtag(self, tag: str) -> None:
+        self.ends[tag] -= tag in MARKUP_INSIDE
+        if tag in self.hidden:
+            while self.hidden.pop() != tag:
+                pass
+            return
+        if self.hidden and self.hidden[0] in MARKUP_INSIDE and tag in {self.tags[i] for i in self.open[1:]}:
+            self.hidden = []  # it was never closed and ends with the element around it
         if self.hidden:
-            if tag == self.hidden[-1]:
-                self.hidden.pop()
-        elif tag == "a":
+            return
+        if tag == "a":
             self.links = 0
         elif tag not in INLINE and tag not in VOID:
             for place in range(len(self.open) - 1, 0, -1):
@@ -204,7 +218,7 @@ def _training_page(rng: random.Random) -> str:
                 parts.append(f"<blockquote>{words(5, 40)}</blockquote>")
             else:
                 parts.append(f"<table><tr><td>{words(1, 5)}</td><td>{words(1, 5)}</td></tr></table>")
-            if rng.random() < 0.04:
+            if rng.random() < 0.5:
                 parts.append(surroundings(1))
         return "".join(parts)
 
@@ -260,7 +274,8 @@ def with_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
         for batch in htmls:
             values = batch.fillna("").tolist()
             # A few pages at a time: their trees take much more room than their text.
-            texts = [t for a in range(0, len(values), 200) for t in main_texts(values[a : a + 200], *shared.value)]
-            yield pd.Series(texts, dtype="object")
+            ends = np.cumsum([len(v) for v in values]) // PAGE_CHARACTERS
+            groups = np.split(np.array(values, dtype="object"), np.flatnonzero(np.diff(ends)) + 1)
+            yield pd.Series([t for group in groups for t in main_texts(group.tolist(), *shared.value)], dtype="object")
 
     return pages.withColumn("text", F.pandas_udf(extract, "string").asNondeterministic()(html))
