@@ -24,7 +24,7 @@ def test_index_files_become_numbered_lines(spark, tmp_dir):
 
 
 def test_archive_files_keep_their_path_and_id(spark, tmp_dir):
-    files = {"edgar/a b%20c.zip": b"PK", "edgar/d=1/ü.ZIP": b"P", "top.zip": b"\x00\xff"}
+    files = {"edgar/a b%20c.zip": b"PK", "edgar/d=1/ü.ZIP": b"P", "top.zip": b"\x00\xff", "edgar/e/no é%20bytes.zip": b""}
     for path, content in files.items():
         _put(tmp_dir, path, content)
     rows = load_archive_files(spark, tmp_dir + "/").collect()
@@ -32,7 +32,7 @@ def test_archive_files_keep_their_path_and_id(spark, tmp_dir):
     _put(tmp_dir, "later.zip", b"x")
     ids = {r["archive_path"]: r["archive_id"] for r in load_archive_files(spark, tmp_dir).collect()}
     assert {r["archive_path"]: r["archive_id"] for r in rows}.items() <= ids.items()
-    assert len(set(ids.values())) == 4
+    assert len(set(ids.values())) == 5
 
 
 def test_typed_companies_overrule_the_table(spark):
