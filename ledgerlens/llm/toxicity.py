@@ -120,14 +120,15 @@ def fit_chain(categories: Sequence[str], numbers: dict[str, int], present: list[
 
 def train(docs: DataFrame, labels: DataFrame, categories: Sequence[str], key: str = "doc_id", text: str = "text") -> Chain:
     """A chain for ``categories``, which are 0/1 columns of ``labels``. Rows with a null label or
-    id, and documents without text, teach nothing. Without labelled documents every
-    probability is a half."""
+    id, and documents without text, teach nothing; of documents that share an id, the text that
+    sorts first does. Without labelled documents every probability is a half."""
     known = labels.select(F.col(key).alias("id"), F.array(*[F.col(c).cast("double") for c in categories]).alias("labels"))
     known = known.where(F.col("id").isNotNull() & F.forall("labels", lambda x: x.isNotNull())).distinct()
     # At most MOST_LABELLED rows, so small enough for every worker.
     chosen = known.orderBy(F.xxhash64("id"), "id").limit(MOST_LABELLED)
     sample = docs.select(F.col(key).alias("id"), F.col(text).alias("text")).where(F.col("text").isNotNull())
-    sample = checkpointed(sample.join(F.broadcast(chosen), "id").select("id", "text", "labels"))
+    sample = sample.join(F.broadcast(chosen), "id").groupBy("id", "labels").agg(F.min("text").alias("text"))
+    sample = checkpointed(sample.select("id", "text", "labels"))
     width = len(categories)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

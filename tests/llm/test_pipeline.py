@@ -23,6 +23,23 @@ def test_other_texts_under_the_id_of_a_near_duplicate_stay(spark):
     assert [k for k, _ in kept].count(7) == 1
 
 
+def test_columns_named_like_scores_are_kept(spark, data_dir):
+    docs = spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet")
+    clashing = docs.selectExpr("*", "'mine' toxic", "doc_id p_toxic", "text p_low_quality", "source doc", "lang size", "lang taken")
+    kept = corpus_pipeline.drop_toxic(spark, clashing, f"{data_dir}/sf0.001")
+    assert kept.dtypes == clashing.dtypes
+    rows = kept.collect()
+    assert 0 < len(rows) < docs.count()
+    assert all(r["toxic"] == "mine" and r["p_toxic"] == r["doc_id"] and r["p_low_quality"] == r["text"] for r in rows)
+
+
+def test_no_documents(spark, data_dir):
+    docs = spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet").limit(0)
+    for name, stage in corpus_pipeline.STAGES:
+        docs = stage(spark, docs, f"{data_dir}/sf0.001")
+        assert docs.collect() == [], name
+
+
 def test_packed_sequences_hold_the_token_ids(spark):
     texts = {1: "some words", 2: "word " * 5000, 3: None}
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")

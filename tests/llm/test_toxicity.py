@@ -19,6 +19,7 @@ def test_held_out_documents_are_told_apart(spark):
         if k < 500:
             labels.append((k, int(poor), int(bad)))
     rows += [(900, None, 0.0), (901, "", 0.0), (None, "word1", 0.0)]
+    rows += [(3, "zz repeated id", 0.0)] * 50
     docs = spark.createDataFrame(rows, "doc_id long, text string, p_toxic double")
     known = spark.createDataFrame([*labels, (None, 1, 1), (700, None, 1)], "doc_id long, poor int, toxic int")
     chain = train(docs, known, ("poor", "toxic"))
