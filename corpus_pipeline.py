@@ -14,9 +14,11 @@ from ledgerlens.workspace import new_work_dir
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents that the classifier trained on the folder's labels doesn't find toxic."""
-    judged = queries.with_toxicity(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    return judged.where(~F.col("toxic")).select(*docs.columns)
+    """The documents that the classifier trained on the folder's labels doesn't find toxic. A null
+    text counts as empty; repeated rows are judged alike; no documents give none."""
+    rows = docs.select(F.struct(*docs.columns).alias("_doc"), "doc_id", "text")
+    judged = queries.with_toxicity(rows, spark.read.parquet(f"{folder}/labels.parquet"))
+    return judged.where(~F.col("toxic")).select("_doc.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -29,13 +31,14 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents in training order, as often as the mix takes them."""
+    """The documents in training order, as often as the mix takes them. A null text has no words
+    and isn't taken; a null source is a source of its own; no documents give none."""
     return mixing.in_training_order(mixing.plan_mix(docs, queries.CURRICULUM))
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The token ids of every piece of the mixed documents and where in the training sequences
-    they lie."""
+    they lie. A null text is an end token alone; no documents give no pieces."""
     return queries.packed(docs)
 
 
