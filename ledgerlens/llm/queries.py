@@ -94,12 +94,11 @@ def count_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
 def encode_and_decode(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's token ids and of the text that they decode to."""
-    encoded = word_table.encode(_table(spark, folder, "documents"), tokenizer_file())
-    return word_table.decode(encoded, tokenizer_file()).select(
+    return word_table.encode(_table(spark, folder, "documents"), tokenizer_file(), and_decode=True).select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
     )
 
 

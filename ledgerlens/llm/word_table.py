@@ -37,7 +37,7 @@ from ledgerlens.llm.arrays import ranges
 from ledgerlens.llm.arrow_rows import batches_of, few_at_a_time, rows_of
 from ledgerlens.llm.tokens import text_encoder, vocabulary_bytes
 
-BLOCK_CHARACTERS = 14_000_000
+BLOCK_CHARACTERS = 24_000_000
 
 # A word with the white space before it, or white space at the end. Python also counts four
 # control characters as white space, which byte-level BPE does not: texts with them are rare
@@ -72,6 +72,12 @@ class _BlockIds:
         lengths = np.concatenate(lengths).astype("i8")
         self.ids, self.first, self.length = np.concatenate(ids), (np.cumsum(lengths) - lengths)[order], lengths[order]
 
+    def decoded(self, pieces: dict[int, bytes]) -> list[bytes]:
+        """What each word's ids stand for, by the words' numbers."""
+        ends = (self.first + self.length).tolist()
+        found = list(map(pieces.__getitem__, self.ids.tolist()))
+        return [b"".join(found[a:b]) for a, b in zip(self.first.tolist(), ends, strict=True)]
+
     def of(self, numbers: np.ndarray) -> bytes:
         pieces = (numbers[k : k + 1_000_000] for k in range(0, len(numbers), 1_000_000))
         return b"".join(self.ids[ranges(self.first[n], self.length[n])].tobytes() for n in pieces)
@@ -102,10 +108,13 @@ def _blocks(rows: Iterator[tuple], characters: int, with_texts: bool) -> Iterato
 
 
 def encode(
-    docs: DataFrame, tokenizer_file: str, text: str = "text", key: str = "doc_id", block_characters: int = BLOCK_CHARACTERS
+    docs: DataFrame, tokenizer_file: str, text: str = "text", key: str = "doc_id", block_characters: int = BLOCK_CHARACTERS,
+    and_decode: bool = False,
 ) -> DataFrame:
     """``key`` and ids (little-endian unsigned 32-bit integers) of every row's whole text, as the
-    tokenizer library gives them without added special tokens.
+    tokenizer library gives them without added special tokens. With ``and_decode`` also decoded:
+    the text that the ids stand for, as ``decode`` gives it, for which each distinct word's ids
+    are joined to their bytes once a block.
 
     The file must hold a byte-level BPE vocabulary. Null text counts as empty and gives no ids.
     Repeated rows each give a row; other columns are ignored. ``docs`` is read twice and must
@@ -160,7 +169,8 @@ def encode(
 
     def replace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def placed() -> Iterator[tuple]:
-            at, parts, table = None, [], None
+            at, parts, table, words = None, [], None, []
+            pieces = _pieces(shared.value) if and_decode else {}
             for block, is_text, row_key, numbers, lengths, ids in rows_of(few_at_a_time(batches)):
                 if block != at:
                     at, parts, table = block, [], None
@@ -169,9 +179,12 @@ def encode(
                     continue
                 if table is None:
                     table, parts = _BlockIds(parts), []
-                yield row_key, table.of(_numbers(numbers))
+                    words = table.decoded(pieces) if and_decode else []
+                numbers = _numbers(numbers)
+                text = b"".join(map(words.__getitem__, numbers.tolist())).decode("utf-8", "replace") if and_decode else None
+                yield row_key, table.of(numbers), *[text] * and_decode
 
-        return batches_of(placed(), pa.schema([(key, arrow_key), ("ids", pa.binary())]))
+        return batches_of(placed(), pa.schema([(key, arrow_key), ("ids", pa.binary()), *[("decoded", pa.string())] * and_decode]))
 
     word_ids = (
         rows.mapInArrow(block_words, "part int, block long, numbers binary, words binary")
@@ -187,7 +200,7 @@ def encode(
     return (
         both.repartition(parts, "block")
         .sortWithinPartitions("block", "is_text")
-        .mapInArrow(replace, f"`{key}` {key_type}, ids binary")
+        .mapInArrow(replace, f"`{key}` {key_type}, ids binary" + ", decoded string" * and_decode)
     )
 
 

@@ -33,12 +33,12 @@ def ids_of(row):
 
 def check(spark, texts, library, **options):
     docs = spark.createDataFrame([(k, t, "", "") for k, t in enumerate(texts)], SCHEMA)
-    rows = word_table.decode(word_table.encode(docs, file(), **options), file()).collect()
+    rows = word_table.decode(word_table.encode(docs, file(), and_decode=True, **options), file()).collect()
     assert sorted(r["doc_id"] for r in rows) == [*range(len(texts))]
     for r in rows:
         text = texts[r["doc_id"]] or ""
         assert ids_of(r) == library.encode(text, add_special_tokens=False).ids
-        assert r["text"] == text
+        assert r["text"] == r["decoded"] == text
 
 
 def test_ids_equal_the_library_and_decode_to_the_text(spark, library):
