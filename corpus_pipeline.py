@@ -16,9 +16,10 @@ from ledgerlens.workspace import new_work_dir
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents that the classifier trained on the folder's labels doesn't find toxic. A null
     text counts as empty; repeated rows are judged alike; no documents give none."""
-    rows = docs.select(F.struct(*docs.columns).alias("_doc"), "doc_id", "text")
-    judged = queries.with_toxicity(rows, spark.read.parquet(f"{folder}/labels.parquet"))
-    return judged.where(~F.col("toxic")).select("_doc.*")
+    # Other columns may be named like the scores.
+    names = [c if c in ("doc_id", "text") else f"_{k}" for k, c in enumerate(docs.columns)]
+    judged = queries.with_toxicity(docs.toDF(*names), spark.read.parquet(f"{folder}/labels.parquet"))
+    return judged.where(~F.col("toxic")).select(*names).toDF(*docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
