@@ -60,5 +60,5 @@ def test_rows(spark):
     found = sorted((r["doc_id"] or 0, [tuple(x) for x in r["runs"]], r["collapsed"]) for r in got)
     assert found == [
         (0, [(0, 12000, 3)], "a b c"), (1, [], ""), (2, [], ""), (3, [], "a a a a a"), (4, [(0, 6, 1)], "a"), (4, [(0, 6, 1)], "a"),
-    ]
+    ]
     assert with_runs(spark.createDataFrame([], "doc_id long, text string")).collect() == []

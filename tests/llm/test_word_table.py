@@ -15,7 +15,7 @@ TEXTS = [
     None, "", " ", "  two  spaces ", "a \n b", "tab\t x", "it's  we'll 'S", "naïve 数据 🙂🙂", "no\xa0break 　 wide  ",
     "<|endoftext|>", "x  <|endoftext|>  y", "12345 6.7e8", "\r\n \r\n", "word " * 5000, "z" * 3000, "a" + " " * 50 + "b",
     "!\x1c! \x1f\x1d a", "\x85 \x0b\x0c x", "end \n", "a" + "\n" * 1_000_000 + "b",
-]
+]
 
 
 def file():
