@@ -342,19 +342,25 @@ def _members(docs: DataFrame, key: str, text: str) -> DataFrame:
         links = links.unionAll(_small_links(profiles, limit))
     links = checkpointed(links).toDF("a", "b")
 
-    # What is left: pairs that share a rare shingle and aren't in one group yet.
+    # What is left: pairs that share a rare shingle and aren't in one group yet. Linked sets of n
+    # and m shingles differ in (n + m)/7 at most, so what their own shingles exceed n/7 and m/7 by
+    # adds up to nothing or less. Sets that no other on the list makes up for aren't paired:
+    # a passage that many otherwise different texts quote gives no pairs.
+    no_other = F.min("root").over(same_list) == F.max("root").over(same_list)
     grouped = (
         rare.join(connected(links).toDF("set", "root"), "set", "left")
         .withColumn("root", F.coalesce("root", "set"))
-        .withColumn("mixed", F.min("root").over(same_list) != F.max("root").over(same_list))
-        .where("mixed")
-        .drop("mixed")
+        .withColumn("excess", 7 * F.col("own") - F.col("n"))
+        .withColumn("alone", no_other | (F.col("excess") + F.min("excess").over(same_list) > 0))
+        .where("not alone")
     )
-    grouped = checkpointed(grouped.select(*columns, "root")).toDF(*columns, "root")
-    a, b = grouped.alias("a"), grouped.alias("b")
+    columns += ["root", "excess"]
+    grouped = checkpointed(grouped.select(*columns)).toDF(*columns)
+    a, b = grouped.where("excess <= 0").alias("a"), grouped.alias("b")
+    in_order = F.struct("a.excess", "a.set") < F.struct("b.excess", "b.set")
     apart = (
         a.join(b, F.col("a.shingle") == F.col("b.shingle"))
-        .where((F.col("a.set") < F.col("b.set")) & (F.col("a.root") != F.col("b.root")) & _can_link("a.", "b."))
+        .where(in_order & (F.col("a.root") != F.col("b.root")) & _can_link("a.", "b."))
         .select(F.col("a.set").alias("a"), F.col("b.set").alias("b"))
         .distinct()
     )
