@@ -7,9 +7,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.catalogue import METRIC_MAPPING, VALIDATION_NAMES
+from ledgerlens.functions.catalogue import CATALOGUE_TAGS, METRIC_MAPPING, METRICS, VALIDATION_NAMES
 from ledgerlens.functions.keys import document_filing_id
 
+
 def _magnitude(c: Column) -> Column:
     # Decimal keeps |Long.MIN_VALUE| exact and cannot overflow.
     return F.abs(c.cast("decimal(20,0)"))
@@ -71,6 +72,27 @@ def metrics_from_fields(fields: Column, mapping: Mapping[str, Sequence[Sequence[
     return [metric_expr(fields, mapping[m]).alias(m) for m in mapping]
 
 
+def compare_catalogues(
+    report_docs: DataFrame, tag_values: DataFrame, new: Sequence[str], old: Sequence[str] = CATALOGUE_TAGS
+) -> DataFrame:
+    """Every metric of every report document that differs between two tag catalogues, with both
+    values and whether the document gives a valid report with either.
+
+    ``tag_values`` (``document_tag_values``) holds the tags of both catalogues. A tag's value
+    doesn't depend on other tags, so each catalogue's metrics come from its part of them."""
+
+    fields = F.coalesce("fields", F.create_map().cast("map<string,bigint>"))
+    of = lambda tags: F.map_filter(fields, lambda tag, _: tag.isin(list(tags)))
+    both = report_docs.join(tag_values, "doc_id", "left").select("doc_id", of(old).alias("old"), of(new).alias("new"))
+    both = both.select("doc_id", *[F.struct(*metrics_from_fields(F.col(side))).alias(side) for side in ("old", "new")])
+    valid = lambda side: F.forall(F.array(*[f"{side}.{m}" for m in METRICS]), lambda value: value != 0)
+    values = [F.struct(F.lit(m).alias("metric"), F.col(f"old.{m}").alias("old_value"), F.col(f"new.{m}").alias("new_value")) for m in METRICS]
+    changed = F.filter(F.array(*values), lambda v: v["old_value"] != v["new_value"])
+    return both.select("doc_id", F.explode(changed).alias("v"), valid("old").alias("was_valid"), valid("new").alias("is_valid")).select(
+        "doc_id", "v.*", "was_valid", "is_valid"
+    )
+
+
 def validity(names: Sequence[tuple[str, str]] = VALIDATION_NAMES) -> tuple[Column, Column]:
     """(valid, missing): valid when no metric is 0; missing lists each zero metric's name
     followed by a comma, in message order."""

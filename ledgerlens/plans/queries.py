@@ -13,8 +13,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.operators import census, facts, filings, history, merge, metrics, notes, peers, periods, progress, screens
-from ledgerlens.plans import ingest, merges, reports, watchlist
+from ledgerlens.functions.catalogue import CATALOGUE_TAGS
+from ledgerlens.operators import census, facts, filings, fiscal, history, merge, metrics, notes, peers, periods, progress, screens
+from ledgerlens.plans import ingest, merges, refresh, reports, watchlist
 from ledgerlens.workspace import checkpointed, new_work_dir, written_once
 from ledgerlens.sources import archives, index, xbrl
 from ledgerlens.sources.partition_store import PartitionStore
@@ -35,6 +36,8 @@ LOOKUP_REPORT_QUARTER = 3
 LOOKUP_CONTEXT_ID = "c-1"
 NOTES_CIK_FILTER = "9000001"
 PENDING_FILES = 20
+# Two tags that the metric mapping knows but the usual catalogue leaves out.
+TRIED_CATALOGUE = (*CATALOGUE_TAGS, "CostOfGoodsAndServicesSold", "Liabilities")
 
 
 # Session setting: how many partitions to spread the documents over before parsing. Only a
@@ -42,11 +45,14 @@ PENDING_FILES = 20
 PARSE_PARTITIONS = "spark.ledgerlens.parsePartitions"
 
 
+def _parse_partitions(spark: SparkSession) -> int | None:
+    return int(spark.conf.get(PARSE_PARTITIONS, "0")) or None
+
+
 def _docs(spark: SparkSession, folder: str, only: Column | None = None) -> DataFrame:
     """Parsed documents. ``only`` picks deliveries by their columns before any XML is read."""
     rows = Tables(spark, folder).instance_docs
-    partitions = int(spark.conf.get(PARSE_PARTITIONS, "0")) or None
-    return xbrl.documents(rows if only is None else rows.where(only), partitions=partitions)
+    return xbrl.documents(rows if only is None else rows.where(only), partitions=_parse_partitions(spark))
 
 
 def _parsed_once(spark: SparkSession, folder: str, only: Column | None = None) -> DataFrame:
@@ -193,8 +199,7 @@ def unmapped_tag_census(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def missing_tag_candidates(spark: SparkSession, folder: str) -> DataFrame:
-    partitions = int(spark.conf.get(PARSE_PARTITIONS, "0")) or None
-    values = xbrl.unmapped_values(Tables(spark, folder).instance_docs, partitions=partitions)
+    values = xbrl.unmapped_values(Tables(spark, folder).instance_docs, partitions=_parse_partitions(spark))
     return census.missing_tag_candidates(_tables(spark, folder).metrics, values)
 
 
@@ -300,6 +305,23 @@ def build_reports(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def refresh_reports(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return refresh.refresh_reports(
+        spark, t.index_lines, t.filing_archives, t.companies, t.instance_docs, t.stored_fields, t.stored_reports,
+        new_work_dir(spark, "refresh_reports"),
+    )
+
+
+def compare_catalogues(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return reports.compare_catalogues(t.instance_docs, t.stored_fields, TRIED_CATALOGUE, _parse_partitions(spark))
+
+
+def fiscal_quarters(spark: SparkSession, folder: str) -> DataFrame:
+    return fiscal.fiscal_quarters(fiscal.stated_spans(_docs(spark, folder)))
+
+
 def lookup_report(spark: SparkSession, folder: str) -> DataFrame:
     # A report depends on its own company alone.
     only = (F.col("cik") == LOOKUP_CIK) & _until(LOOKUP_REPORT_YEAR, LOOKUP_REPORT_QUARTER)

@@ -10,14 +10,17 @@ quarter reads one folder.
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.catalogue import CATALOGUE_TAGS
 from ledgerlens.functions.keys import document_filing_id, is_periodic
 from ledgerlens.operators import facts as fx
 from ledgerlens.operators.merge import REPORT_COLUMNS, raw_field_changes, upsert_raw_fields, upsert_reports
+from ledgerlens.operators.metrics import compare_catalogues as metric_changes
 from ledgerlens.operators.metrics import document_tag_values, map_metrics, validate_reports, validity
 from ledgerlens.operators.periods import HOT_FACTS, quarterized_facts
 from ledgerlens.sources.xbrl import DOC_META, documents
@@ -162,6 +165,18 @@ def build_reports(
     return read_reports(spark, f"{out_dir}/reports")
 
 
+def compare_catalogues(
+    instance_docs: DataFrame, stored_fields: DataFrame, catalogue: Collection[str], partitions: int | None = None
+) -> DataFrame:
+    """What changes in the metrics of ``instance_docs`` if ``catalogue`` takes the place of the
+    usual tags (``metrics.compare_catalogues``). The documents are read once, for both."""
+    tags = sorted({*CATALOGUE_TAGS, *catalogue})
+    docs = checkpointed(documents(instance_docs, tags, partitions))
+    selected = checkpointed(fx.selected_facts(docs))
+    values = document_tag_values(selected, quarterized_facts(selected, stored_fields, hot_facts=HOT_FACTS))
+    return metric_changes(report_documents(docs), values, catalogue)
+
+
 REPORT_SCHEMA = (
     "cik bigint, year int, quarter int, filing_id string, revenue bigint, operating_expense bigint, "
     "net_income bigint, current_assets bigint, total_assets bigint, current_liabilities bigint, "

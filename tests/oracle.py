@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 TABLES = (
     "instance_docs", "index_lines", "filing_archives", "companies", "stored_fields", "stored_reports",
-    "note_submissions", "filter_requests", "lineitem", "supplier", "events",
+    "note_submissions", "filter_requests", "lineitem", "orders", "supplier", "events",
 )
 
 
