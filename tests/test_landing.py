@@ -48,3 +48,19 @@ def test_typed_companies_overrule_the_table(spark):
     assert sorted(map(tuple, edited.collect())) == [(1, " Uno "), (2, "Two"), (7, " ")]
     assert sorted(map(tuple, edit_companies(edited, edits).collect())) == sorted(map(tuple, edited.collect()))
     assert sorted(r["edit_id"] for r in edit_rejects(edits).collect()) == [3, 4, 5, 6]
+
+
+def test_files_are_not_asked_for_one_by_one(spark, tmp_dir, monkeypatch):
+    client, calls = spark.sparkContext._gateway._gateway_client, []
+    send = client.send_command
+    monkeypatch.setattr(client, "send_command", lambda c, *a, **k: (c.startswith("c\n") and calls.append(c), send(c, *a, **k))[1])
+    counts = []
+    for n in (10, 200):
+        folder = Path(tmp_dir) / str(n)
+        folder.mkdir()
+        for i in range(n):
+            (folder / f"{i}.zip").write_bytes(b"x")
+        calls.clear()
+        load_archive_files(spark, str(folder))
+        counts.append(len(calls))
+    assert counts[1] < counts[0] + 100
