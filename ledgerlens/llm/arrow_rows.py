@@ -11,7 +11,8 @@ BATCH_ROWS = 10_000
 
 
 def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-    for batch in batches:
+    """Every row as Python objects, of which only a few rows' are held at a time."""
+    for batch in few_at_a_time(batches):
         yield from zip(*(column.to_pylist() for column in batch.columns), strict=True)
 
 

@@ -36,7 +36,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.arrow_rows import batches_of, rows_of
+from ledgerlens.llm.arrow_rows import batches_of, few_at_a_time, rows_of
 from ledgerlens.workspace import checkpointed
 
 WORDS = 5
@@ -156,19 +156,19 @@ def _listed(docs: DataFrame, key: str, text: str, least: int) -> DataFrame:
 
     def lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["shingle", "set", "n"]
-        for batch in batches:
+        for batch in few_at_a_time(batches):
             found = [shingles(value) for value in batch.column(0).to_pylist()]
             found = [s for s in found if len(s) >= least]
-            for a in range(0, len(found), 1000):
-                some = found[a : a + 1000]
-                firsts = [s[: len(s) // 4 + len(s) // 5 + 1] for s in some]
-                repeats = [len(f) for f in firsts]
-                columns = [
-                    np.concatenate(firsts).view("int64"),
-                    np.repeat(np.array([_set_hash(s) for s in some], "int64"), repeats),
-                    np.repeat(np.array([len(s) for s in some], "int32"), repeats),
-                ]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=names)
+            if not found:
+                continue
+            firsts = [s[: len(s) // 4 + len(s) // 5 + 1] for s in found]
+            repeats = [len(f) for f in firsts]
+            columns = [
+                np.concatenate(firsts).view("int64"),
+                np.repeat(np.array([_set_hash(s) for s in found], "int64"), repeats),
+                np.repeat(np.array([len(s) for s in found], "int32"), repeats),
+            ]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=names)
 
     return docs.where(F.col(key).isNotNull()).select(text).mapInArrow(lists, "shingle long, set long, n int")
 
@@ -247,13 +247,12 @@ def _whole_lists(texts: DataFrame) -> DataFrame:
     """(shingle, set, n) of all shingles of ``texts`` (set, text)."""
 
     def lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for own, value in rows_of([batch]):
-                found = shingles(value)
-                # Rows that share an id may hold other texts.
-                if _set_hash(found) == own:
-                    columns = [found.view("int64"), np.full(len(found), own), np.full(len(found), len(found), "int32")]
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["shingle", "set", "n"])
+        for own, value in rows_of(batches):
+            found = shingles(value)
+            # Rows that share an id may hold other texts.
+            if _set_hash(found) == own:
+                columns = [found.view("int64"), np.full(len(found), own), np.full(len(found), len(found), "int32")]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["shingle", "set", "n"])
 
     return texts.mapInArrow(lists, "shingle long, set long, n int")
 
@@ -264,7 +263,7 @@ def _similar_pairs(pairs: DataFrame, docs: DataFrame, owners: DataFrame, key: st
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cached = lru_cache(maxsize=64)(shingles)
-        for batch in batches:
+        for batch in few_at_a_time(batches):
             a, b, text_a, text_b = (c.to_pylist() for c in batch.columns)
             # Rows that share an id may hold other texts; only those of the pair's sets count.
             good = [

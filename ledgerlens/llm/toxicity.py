@@ -17,7 +17,6 @@ from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -164,13 +163,15 @@ def with_probabilities(docs: DataFrame, chain: Chain, text: str = "text") -> Dat
     """Adds ``p_`` and the category's name for each category. Null text counts as empty."""
     shared = docs.sparkSession.sparkContext.broadcast(chain)
 
-    def score(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def score(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         words = _Known(shared.value.numbers)
-        for batch in texts:
-            yield pd.Series([shared.value.probabilities(words.of(t or "")) for t in batch], dtype="object")
+        for column in texts:
+            for start in range(0, len(column), 200):
+                few = column.slice(start, 200).to_pylist()
+                yield pa.array([shared.value.probabilities(words.of(t or "")) for t in few], pa.list_(pa.float64()))
 
     # Not run again for each column that reads it.
-    scores = F.pandas_udf(score, "array<double>").asNondeterministic()
+    scores = F.arrow_udf(score, "array<double>").asNondeterministic()
     scored = docs.withColumn("_scores", scores(text))
     add = lambda df, k: df.withColumn(f"p_{chain.categories[k]}", F.get("_scores", F.lit(k)))
     return reduce(add, range(len(chain.categories)), scored).drop("_scores")

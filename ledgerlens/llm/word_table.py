@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from ledgerlens.llm.arrays import ranges
-from ledgerlens.llm.arrow_rows import batches_of, few_at_a_time, rows_of
+from ledgerlens.llm.arrow_rows import batches_of, rows_of
 from ledgerlens.llm.tokens import text_encoder, vocabulary_bytes
 
 BLOCK_CHARACTERS = 24_000_000
@@ -134,7 +134,7 @@ def encode(
         schema = pa.schema([("part", pa.int32()), ("block", pa.int64()), ("numbers", pa.binary()), ("words", pa.binary())])
 
         def spread() -> Iterator[tuple]:
-            for block, _, words in _blocks(rows_of(few_at_a_time(batches)), block_characters, False):
+            for block, _, words in _blocks(rows_of(batches), block_characters, False):
                 by_part: dict[int, list[int]] = defaultdict(list)
                 for number, word in enumerate(words):
                     by_part[zlib.crc32(word.encode()) % parts].append(number)
@@ -155,7 +155,7 @@ def encode(
             return ids
 
         def encoded() -> Iterator[tuple]:
-            for _, block, numbers, words in rows_of(few_at_a_time(batches)):
+            for _, block, numbers, words in rows_of(batches):
                 ids = [ids_of(w) for w in json.loads(zstandard.decompress(words))]
                 yield block, numbers, _pack([len(i) // 4 for i in ids]), _pack(b"".join(ids))
 
@@ -164,14 +164,14 @@ def encode(
 
     def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([("block", pa.int64()), ("key", arrow_key), ("numbers", pa.binary())])
-        blocks = _blocks(rows_of(few_at_a_time(batches)), block_characters, True)
+        blocks = _blocks(rows_of(batches), block_characters, True)
         return batches_of(((block, *text) for block, texts, _ in blocks for text in texts), schema)
 
     def replace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def placed() -> Iterator[tuple]:
             at, parts, table, words = None, [], None, []
             pieces = _pieces(shared.value) if and_decode else {}
-            for block, is_text, row_key, numbers, lengths, ids in rows_of(few_at_a_time(batches)):
+            for block, is_text, row_key, numbers, lengths, ids in rows_of(batches):
                 if block != at:
                     at, parts, table = block, [], None
                 if not is_text:
